@@ -83,3 +83,12 @@ def exact_mean(col: Column) -> Column:
 
 def iso_date_label(date_col: Column) -> Column:
     return F.date_format(date_col, "yyyy-MM-dd")
+
+
+# Leading or trailing whitespace of any kind, non-breaking spaces included.
+_PADDING = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+
+
+def strip_padding(col: Column) -> Column:
+    """The text without leading or trailing whitespace, including non-breaking spaces."""
+    return F.regexp_replace(col, _PADDING, "")

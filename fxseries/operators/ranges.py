@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxseries.functions.values import strip_padding
 from fxseries.operators.fetch import fetch
 from fxseries.operators.requests import COMPLETED, FAILED, PENDING_STATUSES
 from fxseries.sources.service import Service
@@ -16,11 +17,11 @@ _CODE = r"^[A-Z]{3}$"
 
 
 def _code(col: str) -> Column:
-    return F.upper(F.trim(F.col(col)))
+    return F.upper(strip_padding(F.col(col)))
 
 
 def normalized(ranges: DataFrame) -> DataFrame:
-    """Currency codes trimmed of spaces and upper-cased; NULL stays NULL."""
+    """Currency codes stripped of padding (any whitespace) and upper-cased; NULL stays NULL."""
     return ranges.withColumns({"base_currency": _code("base_currency"),
                                "target_currency": _code("target_currency")})
 

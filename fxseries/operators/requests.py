@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxseries.functions.json import field, is_array, is_object, parse_json, strict_iso_date
+from fxseries.functions.values import strip_padding
 
 PENDING_STATUSES = ("Requested", "Failed")
 COMPLETED, FAILED, UNTRACKED = "Completed", "Failed", "Untracked"
@@ -33,7 +34,7 @@ def pending(requests: DataFrame, statuses: Sequence[str] = PENDING_STATUSES,
 
 
 def _with_dates(requests: DataFrame) -> DataFrame:
-    blank = F.col("additional_info").isNull() | (F.trim("additional_info") == "")
+    blank = F.col("additional_info").isNull() | (strip_padding(F.col("additional_info")) == "")
     doc = parse_json(F.col("additional_info"))
     raw = field(doc, "$.dates")
     usable = is_object(doc) & is_array(raw)
