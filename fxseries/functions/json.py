@@ -52,6 +52,11 @@ def is_number(value: Column) -> Column:
         F.lit(False))
 
 
+def object_entries(doc: Column, path: str) -> Column:
+    """The object at ``path`` as ``map<string, variant>``; NULL when it is not an object."""
+    return F.try_variant_get(doc, path, "map<string,variant>")
+
+
 def number_or_null(value: Column) -> Column:
     """The value as a double when it is a JSON number, else NULL."""
     return F.when(is_number(value), F.try_variant_get(value, "$", "double"))

@@ -81,6 +81,21 @@ def exact_mean(col: Column) -> Column:
     return F.when(n > 0, total / n)
 
 
+def text_array(values) -> Column:
+    """A literal array of strings, built as one SQL expression."""
+    return F.expr("array(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")")
+
+
+def double_array(expressions) -> Column:
+    """An ``array<double>`` of SQL expressions (such as column names), built as one SQL expression."""
+    return F.expr("array(" + ", ".join(f"CAST({e} AS DOUBLE)" for e in expressions) + ")")
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def iso_date_label(date_col: Column) -> Column:
     return F.date_format(date_col, "yyyy-MM-dd")
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxseries.functions.values import quoted
 from fxseries.operators.series import timestamp_ntz
 
 PASS, WARN, ERROR, FAIL = "pass", "warn", "error", "fail"
@@ -37,9 +38,11 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str],
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """NULL count of every column (all rows count, repeats included), in one pass."""
     columns = list(columns or df.columns)
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    # Built as SQL text so that a wide table costs one call, not one per column.
+    counts = df.selectExpr(*[f"count(1) - count({quoted(c)}) AS {quoted(c)}" for c in columns])
+    pairs = ", ".join(f"'{c}', {quoted(c)}" for c in columns)
     return (counts
-            .unpivot([], columns, "column_name", "null_count")
+            .selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, null_count)")
             .select(F.lower("column_name").alias("column_name"),
                     F.col("null_count").cast("bigint").alias("null_count"),
                     F.when(F.col("null_count") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)).alias("status")))

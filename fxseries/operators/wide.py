@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from fxseries.functions.values import (
     PAIR_COLUMNS,
     PAIRS,
+    double_array,
     exact_mean,
     percent_change,
+    quoted,
     round_half_up,
+    text_array,
     week_start,
 )
 from fxseries.operators.series import compare_weeks
@@ -60,11 +63,11 @@ def pivot_rates(long: DataFrame, keys: Sequence[str] = WIDE_KEYS,
 def _packed(wide: DataFrame, pair_columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     return (wide.where(F.col("date_val").isNotNull())
             .select("feed", "date_val", *extra,
-                    F.array(*[F.col(c).cast("double") for c in pair_columns]).alias("rates")))
+                    double_array([quoted(c) for c in pair_columns]).alias("rates")))
 
 
 def _pair_names(pair_columns: Sequence[str]) -> Column:
-    return F.array(*[F.lit(c.upper()) for c in pair_columns])
+    return text_array([c.upper() for c in pair_columns])
 
 
 def pair_daily_change(wide: DataFrame, pair_column: str = "usdmxn", scale: int = 2) -> DataFrame:

@@ -97,15 +97,26 @@ def apply_batch(spark: SparkSession, batch: DataFrame, tables: MaintainedTables,
     neighbours.
     """
     batch = batch.select(*RATE_KEYS, "rate", "updated_at")
-    incoming = current_rates(batch).checkpoint(eager=True)
+    # The batch can always be recomputed from its source files, so a cache is
+    # enough to read it several times; losing it only costs a recomputation.
+    incoming = current_rates(batch).persist()
+    try:
+        _apply(spark, incoming, tables, keep, run_ts)
+    finally:
+        incoming.unpersist()
+
+
+def _apply(spark: SparkSession, incoming: DataFrame, tables: MaintainedTables,
+           keep: Sequence[str], run_ts: dt.datetime | str | None) -> None:
     if incoming.isEmpty():
         return
     touched = _months(incoming, F.col("date_val"))
     merged = incoming
     if _exists(spark, tables.current):
         merged = merged.unionByName(_read_months(spark, tables.current, QUOTE_SCHEMA, touched).drop(MONTH))
-    merged = current_rates(merged).withColumn(MONTH, _month(F.col("date_val"))).checkpoint(eager=True)
-    _replace_partitions(merged, tables.current)
+    # Dynamic overwrite writes the new partitions aside and swaps them in at
+    # commit, so reading the old ones in the same job is safe.
+    _replace_partitions(current_rates(merged).withColumn(MONTH, _month(F.col("date_val"))), tables.current)
 
     if "daily" in keep:
         days = incoming.select("date_val").unionByName(
@@ -114,7 +125,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, tables: MaintainedTables,
         rows = _read_months(spark, tables.current, QUOTE_SCHEMA, _with_neighbours(months)).drop(MONTH)
         part = (daily_change(rows).withColumn(MONTH, _month(F.col("date_val")))
                 .where(F.col(MONTH).isin(months)))
-        _replace_partitions(part.checkpoint(eager=True), tables.daily)
+        _replace_partitions(part, tables.daily)
     if "weekly" in keep:
         weeks = incoming.select(week_start(F.col("date_val")).alias("w"))
         weeks = weeks.unionByName(weeks.select(F.date_add("w", 7).alias("w")))
@@ -123,7 +134,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, tables: MaintainedTables,
         part = (weekly_comparison(rows, SERIES_KEYS, run_ts)
                 .withColumn(MONTH, _month(F.col("curr_first_week_day")))
                 .where(F.col(MONTH).isin(months)))
-        _replace_partitions(part.checkpoint(eager=True), tables.weekly)
+        _replace_partitions(part, tables.weekly)
 
 
 def maintain(spark: SparkSession, source: DataFrame, tables: MaintainedTables, checkpoint_path: str,
