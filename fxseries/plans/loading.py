@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fxseries.operators.payloads import missing_rates, payload_rates, raw_quarantine
 from fxseries.sources.tables import write_and_read
-from fxseries.streaming.raw_load import load_landing, read_raw
+from fxseries.streaming.raw_load import load_landing, read_loaded
 
 RATE_COLUMNS = ["feed", "pair", "date_val", "rate", "updated_at"]
 
@@ -34,15 +34,15 @@ def load_and_type(spark: SparkSession, base_dir: str, rates: DataFrame, tables:
     Only dates touched by files of this load are retyped. A second call on
     the same files loads nothing and inserts nothing.
     """
-    batches = load_landing(spark, base_dir, tables.raw, tables.checkpoint)
-    if not batches:
+    run_id = load_landing(spark, base_dir, tables.raw, tables.checkpoint)
+    raw = read_loaded(spark, tables.raw)
+    new_files = raw.where(F.col("load_run") == F.lit(run_id))
+    if run_id is None or new_files.isEmpty():
         return rates.select(*RATE_COLUMNS)
-    raw = read_raw(spark, tables.raw)
-    new_files = raw.where(F.col("batch_id").isin(batches))
-    write_and_read(spark, raw_quarantine(new_files), f"{tables.quarantine}/batch={max(batches)}")
+    write_and_read(spark, raw_quarantine(new_files), f"{tables.quarantine}/run={run_id}")
     touched = payload_rates(new_files).select("feed", "date_val").distinct()
     # Those dates are retyped over every loaded file, so an older file never beats a newer one.
     incoming = payload_rates(raw, only=touched)
     inserted = write_and_read(spark, missing_rates(incoming, rates).select(*RATE_COLUMNS),
-                              f"{tables.inserted}/batch={max(batches)}")
+                              f"{tables.inserted}/run={run_id}")
     return rates.select(*RATE_COLUMNS).unionByName(inserted)

@@ -28,8 +28,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a table in full (or append), optionally partitioned."""
+                mode: str = "errorifexists") -> None:
+    """Write a new table (or append to one), optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,12 +38,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise a result as a table and return a DataFrame over the stored rows.
+    """Materialise a result as a new table and return a DataFrame over the stored rows.
 
-    The returned DataFrame has no lineage back to the inputs, so later steps
-    and retries read the stored files instead of recomputing.
+    The path must not exist yet: nothing is ever overwritten. The returned
+    DataFrame has no lineage back to the inputs, so later steps and retries
+    read the stored files instead of recomputing.
     """
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, mode="errorifexists")
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -3,24 +3,28 @@
 Quote rows (corrections and late rows included) arrive through a Structured
 Streaming source. Each micro-batch is applied with ``foreachBatch``:
 
-1. The batch is merged into the *current* table (latest update per feed,
-   pair and date). The merge is a max over (update time, rate), so it is
-   commutative and idempotent: replaying a batch after a failure, or
-   receiving rows in any order or split, leads to the same table.
-2. Every month partition of the daily table that a changed date or the day
-   after it falls into is recomputed from the current table and replaced.
-3. Every month partition of the weekly table whose Monday is a changed week
-   or the week after it is recomputed the same way.
-
-Tables are Parquet folders partitioned by ``month`` and replaced partition by
-partition with dynamic partition overwrite. A replaced partition is
-recomputed from stored data only, so the result never depends on how the
-input was batched, and no row is ever dropped for lateness.
+1. The batch's current rows are appended to the *current* log. The current
+   rate of a key is the max over (update time, rate) of all its logged rows,
+   which is commutative and idempotent: rows may arrive in any order or split
+   and the result is the same.
+2. Every month of the daily table that a changed date or the day after it
+   falls into is recomputed from the log and appended as a new version.
+3. Every month of the weekly table whose Monday is a changed week or the week
+   after it is recomputed the same way.
+
+Tables are append-only. A batch writes into a fresh attempt folder
+(``month=/batch=/attempt=``) and then records a commit marker; readers use
+committed attempts only, and for the daily and weekly tables the newest batch
+of each month. A batch replayed after a failure finds its marker and writes
+nothing, and an attempt that died before its marker is never read. Nothing is
+deleted, no row is dropped for lateness, and the result never depends on how
+the input was batched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,7 +36,15 @@ from fxseries.operators.current import RATE_KEYS, SERIES_KEYS, current_rates
 from fxseries.operators.series import daily_change, weekly_comparison
 
 QUOTE_SCHEMA = "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz"
-MONTH = "month"
+MONTH, BATCH, ATTEMPT = "month", "batch", "attempt"
+_VERSION_COLUMNS = f"{MONTH} date, {BATCH} long, {ATTEMPT} string"
+DAILY_SCHEMA = ("feed string, pair string, prev_date date, date_val date, prev_rate double, "
+                "rate double, prc_change double")
+WEEKLY_SCHEMA = ("feed string, pair string, week_comparison_text string, prev_first_week_day date, "
+                 "curr_first_week_day date, " + ", ".join(
+                     f"{p}_{m}_val double" for m in ("last", "max", "avg")
+                     for p in ("curr", "prev", "diff", "percentage_diff"))
+                 + ", slope string, last_updated_run timestamp_ntz, run_timestamp timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -58,25 +70,54 @@ def _month(col: Column) -> Column:
     return F.trunc(col, "month")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _commits(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Committed (batch, attempt) pairs of a table: one small marker file each."""
+    p, fs = _fs(spark, f"{path}/_commits")
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        batch, attempt = name.split("-", 1)
+        out.append((int(batch), attempt))
+    return out
+
+
+def _append_version(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
+    """Append ``df`` (with a ``month`` column) as batch ``batch_id``, once."""
+    if any(b == batch_id for b, _ in _commits(spark, path)):
+        return
+    attempt = uuid.uuid4().hex
+    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
+     .write.mode("append").partitionBy(MONTH, BATCH, ATTEMPT).parquet(path))
+    marker, fs = _fs(spark, f"{path}/_commits/{batch_id}-{attempt}")
+    fs.create(marker, False).close()
 
 
-def _replace_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+def _committed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    commits = _commits(spark, path)
+    if not commits:
+        return spark.createDataFrame([], f"{schema}, {_VERSION_COLUMNS}")
+    rows = spark.read.schema(f"{schema}, {_VERSION_COLUMNS}").parquet(path)
+    return rows.where(F.col(ATTEMPT).isin([a for _, a in commits]))
 
 
-def _months(df: DataFrame, col: Column) -> list[dt.date]:
-    # Distinct months of a batch: bounded by the calendar, not by the data.
-    return sorted(r[0] for r in df.select(_month(col).alias("m")).distinct().collect())
+def _latest_per_month(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy(MONTH).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(latest, [MONTH, BATCH], "left_semi")
 
 
-def _read_months(spark: SparkSession, path: str, schema: str, months: Sequence[dt.date]) -> DataFrame:
-    return (spark.read.schema(f"{schema}, {MONTH} date").parquet(path)
-            .where(F.col(MONTH).isin(list(months))))
+def _current_for(spark: SparkSession, tables: MaintainedTables, months: Sequence[dt.date]) -> DataFrame:
+    rows = _committed_rows(spark, tables.current, QUOTE_SCHEMA).where(F.col(MONTH).isin(list(months)))
+    return current_rates(rows.select(*RATE_KEYS, "rate", "updated_at"))
 
 
 def _shift_month(month: dt.date, delta: int) -> dt.date:
@@ -88,53 +129,45 @@ def _with_neighbours(months: Sequence[dt.date]) -> list[dt.date]:
     return sorted({_shift_month(m, d) for m in months for d in (-1, 0, 1)})
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, tables: MaintainedTables,
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: MaintainedTables,
                 keep: Sequence[str] = ("daily",), run_ts: dt.datetime | str | None = None) -> None:
-    """Apply one batch of quote rows to the maintained tables.
-
-    Each table is rewritten in one job covering all of its touched months;
-    the months around them are read so that edge days and weeks see their
-    neighbours.
-    """
+    """Apply one batch of quote rows to the maintained tables."""
     batch = batch.select(*RATE_KEYS, "rate", "updated_at")
     # The batch can always be recomputed from its source files, so a cache is
     # enough to read it several times; losing it only costs a recomputation.
     incoming = current_rates(batch).persist()
     try:
-        _apply(spark, incoming, tables, keep, run_ts)
+        _apply(spark, incoming, batch_id, tables, keep, run_ts)
     finally:
         incoming.unpersist()
 
 
-def _apply(spark: SparkSession, incoming: DataFrame, tables: MaintainedTables,
+def _apply(spark: SparkSession, incoming: DataFrame, batch_id: int, tables: MaintainedTables,
            keep: Sequence[str], run_ts: dt.datetime | str | None) -> None:
-    if incoming.isEmpty():
+    d, w = F.col("date_val"), week_start(F.col("date_val"))
+    # Months touched by the batch, per use; bounded by the calendar, not by the data.
+    tagged = incoming.select(F.explode(F.array(
+        F.struct(F.lit("rows").alias("use"), _month(d).alias("m")),
+        F.struct(F.lit("daily").alias("use"), _month(d).alias("m")),
+        F.struct(F.lit("daily").alias("use"), _month(F.date_add(d, 1)).alias("m")),
+        F.struct(F.lit("weekly").alias("use"), _month(w).alias("m")),
+        F.struct(F.lit("weekly").alias("use"), _month(F.date_add(w, 7)).alias("m")))).alias("t"))
+    months: dict[str, list[dt.date]] = {}
+    for row in tagged.select("t.use", "t.m").distinct().collect():
+        months.setdefault(row["use"], []).append(row["m"])
+    if not months:
         return
-    touched = _months(incoming, F.col("date_val"))
-    merged = incoming
-    if _exists(spark, tables.current):
-        merged = merged.unionByName(_read_months(spark, tables.current, QUOTE_SCHEMA, touched).drop(MONTH))
-    # Dynamic overwrite writes the new partitions aside and swaps them in at
-    # commit, so reading the old ones in the same job is safe.
-    _replace_partitions(current_rates(merged).withColumn(MONTH, _month(F.col("date_val"))), tables.current)
-
+    _append_version(spark, incoming.withColumn(MONTH, _month(d)), tables.current, batch_id)
     if "daily" in keep:
-        days = incoming.select("date_val").unionByName(
-            incoming.select(F.date_add("date_val", 1).alias("date_val")))
-        months = _months(days, F.col("date_val"))
-        rows = _read_months(spark, tables.current, QUOTE_SCHEMA, _with_neighbours(months)).drop(MONTH)
-        part = (daily_change(rows).withColumn(MONTH, _month(F.col("date_val")))
-                .where(F.col(MONTH).isin(months)))
-        _replace_partitions(part, tables.daily)
+        target = sorted(months["daily"])
+        part = (daily_change(_current_for(spark, tables, _with_neighbours(target)))
+                .withColumn(MONTH, _month(F.col("date_val"))).where(F.col(MONTH).isin(target)))
+        _append_version(spark, part, tables.daily, batch_id)
     if "weekly" in keep:
-        weeks = incoming.select(week_start(F.col("date_val")).alias("w"))
-        weeks = weeks.unionByName(weeks.select(F.date_add("w", 7).alias("w")))
-        months = _months(weeks, F.col("w"))
-        rows = _read_months(spark, tables.current, QUOTE_SCHEMA, _with_neighbours(months)).drop(MONTH)
-        part = (weekly_comparison(rows, SERIES_KEYS, run_ts)
-                .withColumn(MONTH, _month(F.col("curr_first_week_day")))
-                .where(F.col(MONTH).isin(months)))
-        _replace_partitions(part, tables.weekly)
+        target = sorted(months["weekly"])
+        part = (weekly_comparison(_current_for(spark, tables, _with_neighbours(target)), SERIES_KEYS, run_ts)
+                .withColumn(MONTH, _month(F.col("curr_first_week_day"))).where(F.col(MONTH).isin(target)))
+        _append_version(spark, part, tables.weekly, batch_id)
 
 
 def maintain(spark: SparkSession, source: DataFrame, tables: MaintainedTables, checkpoint_path: str,
@@ -146,7 +179,7 @@ def maintain(spark: SparkSession, source: DataFrame, tables: MaintainedTables, c
     returns; otherwise it returns the running query.
     """
     writer = (source.writeStream
-              .foreachBatch(lambda batch, _batch_id: apply_batch(spark, batch, tables, keep, run_ts))
+              .foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, batch_id, tables, keep, run_ts))
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -164,9 +197,12 @@ def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def read_daily(spark: SparkSession, tables: MaintainedTables) -> DataFrame:
-    cols = ["feed", "pair", "prev_date", "date_val", "prev_rate", "rate", "prc_change"]
-    return spark.read.parquet(tables.daily).select(*cols)
+    """The maintained daily table: the newest committed version of every month."""
+    return _latest_per_month(_committed_rows(spark, tables.daily, DAILY_SCHEMA)).select(
+        *[c.split()[0] for c in DAILY_SCHEMA.split(", ")])
 
 
 def read_weekly(spark: SparkSession, tables: MaintainedTables) -> DataFrame:
-    return spark.read.parquet(tables.weekly).drop(MONTH)
+    """The maintained weekly table: the newest committed version of every month."""
+    return _latest_per_month(_committed_rows(spark, tables.weekly, WEEKLY_SCHEMA)).select(
+        *[c.split()[0] for c in WEEKLY_SCHEMA.split(", ")])

@@ -1,24 +1,27 @@
 """Load landed JSON files exactly once into the raw table.
 
-The landing folders are read as a Structured Streaming file source with a
-checkpoint: the source's log remembers which files each micro-batch took, so
-a restart or rerun never loads a file twice, and a file with an old
-modification time is still picked up (``maxFileAge`` is lifted). Each
-micro-batch is written to its own ``batch_id`` partition with dynamic
-partition overwrite, so replaying a batch after a failure rewrites the same
-rows instead of adding copies.
+The landing folders are read as a Structured Streaming file source and
+written with Spark's streaming Parquet sink. The source's checkpoint remembers
+which files each micro-batch took, and the sink's commit log records which
+output files belong to committed batches. A restart or rerun therefore never
+loads a file twice, a replayed batch never shows up twice, and nothing is ever
+deleted. A file with an old modification time is still picked up
+(``maxFileAge`` is lifted). Every row carries the id of the run that loaded
+it, so a caller can find the files new in its own run.
 
 Spark's file scans skip zero-length files, so after the stream has caught up
-empty ``.json`` files are swept in separately, again keyed on name and
-modification time so they too are loaded once.
+empty ``.json`` files are appended separately, keyed on name and modification
+time so that they too are loaded once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RAW_SCHEMA = "filename string, last_modified timestamp_ntz, feed string, data string, batch_id long"
+RAW_SCHEMA = "filename string, last_modified timestamp_ntz, feed string, data string, load_run string"
 _RELATIVE = r"((landing)/([^/]+)/[^/]+)$"
 
 
@@ -27,74 +30,67 @@ def _relative(path_col: F.Column, prefix: str) -> tuple[F.Column, F.Column]:
     return F.regexp_extract(path_col, pattern, 1), F.regexp_extract(path_col, pattern, 3)
 
 
-def _raw_rows(batch: DataFrame, prefix: str) -> DataFrame:
-    filename, feed = _relative(F.col("_metadata.file_path"), prefix)
-    return batch.select(filename.alias("filename"),
-                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
-                        feed.alias("feed"), F.col("value").alias("data"))
-
-
-def _append_batch(raw_path: str, rows: DataFrame, batch_id: int) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(raw_path))
-
-
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The committed rows of the raw table."""
     return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def load_landing(spark: SparkSession, base_dir: str, raw_path: str, checkpoint_path: str,
-                 prefix: str = "landing", max_files_per_trigger: int | None = None) -> list[int]:
+                 prefix: str = "landing", max_files_per_trigger: int | None = None) -> str | None:
     """Load every new ``<base_dir>/<prefix>/<feed>/*.json`` file into the raw table.
 
-    Returns the batch ids written by this call. An empty or absent landing
-    folder loads nothing and raises nothing.
+    Returns the id of this run (the ``load_run`` of the rows it added), or
+    None when there is no landing folder. An empty landing folder loads
+    nothing and raises nothing.
     """
     base_dir = base_dir.rstrip("/")
-    written: list[int] = []
-    if _has_table(spark, f"{base_dir}/{prefix}"):
-        reader = (spark.readStream.format("text").option("wholetext", "true")
-                  .option("pathGlobFilter", "*.json").option("maxFileAge", "3650000d"))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        stream = reader.load(f"{base_dir}/{prefix}/*").select("value", "_metadata")
-
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            _append_batch(raw_path, _raw_rows(batch, prefix), batch_id)
-            written.append(batch_id)
-
-        query = (stream.writeStream.foreachBatch(on_batch)
-                 .option("checkpointLocation", checkpoint_path)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        written += _sweep_empty_files(spark, base_dir, raw_path, prefix, checkpoint_path)
-    return written
-
-
-def _sweep_empty_files(spark: SparkSession, base_dir: str, raw_path: str, prefix: str,
-                       checkpoint_path: str) -> list[int]:
+    if not _exists(spark, f"{base_dir}/{prefix}"):
+        return None
+    run_id = uuid.uuid4().hex
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("pathGlobFilter", "*.json").option("maxFileAge", "3650000d"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    filename, feed = _relative(F.col("_metadata.file_path"), prefix)
+    rows = (reader.load(f"{base_dir}/{prefix}/*")
+            .select(filename.alias("filename"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
+                    feed.alias("feed"), F.col("value").alias("data"), F.lit(run_id).alias("load_run")))
+    query = (rows.writeStream.format("parquet")
+             .option("path", raw_path).option("checkpointLocation", checkpoint_path)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    _append_empty_files(spark, base_dir, raw_path, prefix, run_id)
+    return run_id
+
+
+def _append_empty_files(spark: SparkSession, base_dir: str, raw_path: str, prefix: str, run_id: str) -> None:
     from fxseries.sources.landing import list_files
 
     listed = list_files(spark, f"{base_dir}/{prefix}/*/*.json").where(F.col("length") == 0)
     if listed.isEmpty():
-        return []
+        return
     filename, feed = _relative(F.col("path"), prefix)
     empty = listed.select(filename.alias("filename"),
                           F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("last_modified"),
-                          feed.alias("feed"), F.lit("").alias("data"))
-    if _has_table(spark, raw_path):
-        empty = empty.join(read_raw(spark, raw_path), ["filename", "last_modified"], "left_anti")
-    if empty.isEmpty():
-        return []
-    # Batch ids of swept files are negative so they never meet the stream's own.
-    sweep_id = -(int(empty.agg(F.max(F.unix_millis(F.col("last_modified").cast("timestamp"))))
-                     .collect()[0][0]))
-    _append_batch(raw_path, empty, sweep_id)
-    return [sweep_id]
+                          feed.alias("feed"), F.lit("").alias("data"), F.lit(run_id).alias("load_run"))
+    empty = empty.join(read_loaded(spark, raw_path), ["filename", "last_modified"], "left_anti")
+    empty = empty.checkpoint(eager=True)
+    if not empty.isEmpty():
+        # Appended beside the sink's files; readers that list the folder see both.
+        empty.select(*[c.split()[0] for c in RAW_SCHEMA.split(", ")]).write.mode("append").parquet(
+            f"{raw_path}_empty_files")
+
+
+def read_loaded(spark: SparkSession, raw_path: str) -> DataFrame:
+    """Every loaded file: the stream's committed rows and the appended empty files."""
+    rows = read_raw(spark, raw_path) if _exists(spark, raw_path) else spark.createDataFrame([], RAW_SCHEMA)
+    if _exists(spark, f"{raw_path}_empty_files"):
+        rows = rows.unionByName(spark.read.schema(RAW_SCHEMA).parquet(f"{raw_path}_empty_files"))
+    return rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fxseries.operators.payloads import payload_rates, raw_quarantine
 from fxseries.plans.loading import LoadTables, load_and_type
-from fxseries.streaming.raw_load import load_landing, read_raw
+from fxseries.streaming.raw_load import load_landing, read_loaded
 from support import d, rows_of
 
 PAYLOAD = '{"success": true, "date": "2025-01-01", "quotes": {"USDMXN": 20.25, "USDEUR": 0.96, "USDBTC": 1.06e-5}}'
@@ -31,24 +31,25 @@ def test_raw_load_is_exactly_once(spark, scratch):
     put(base, "landing/fx/2025-01-06.err", "oops", dt.datetime(2025, 1, 7))
     put(base, "landing/fx/2025-01-07.json", "", dt.datetime(2025, 1, 8))
     load_landing(spark, base, raw, cp)
-    assert rows_of(read_raw(spark, raw).select("filename", "feed")) == [
+    assert rows_of(read_loaded(spark, raw).select("filename", "feed")) == [
         ("landing/fx/2025-01-01.json", "fx"), ("landing/fx/2025-01-07.json", "fx")]
     load_landing(spark, base, raw, cp)
-    assert read_raw(spark, raw).count() == 2
+    assert read_loaded(spark, raw).count() == 2
     # A new file with a modification time a month old is still loaded, once.
     put(base, "landing/fx/2024-12-01.json", PRETTY, dt.datetime(2024, 12, 2))
     load_landing(spark, base, raw, cp)
     load_landing(spark, base, raw, cp)
-    got = rows_of(read_raw(spark, raw).select("filename", "last_modified", "data"))
+    got = rows_of(read_loaded(spark, raw).select("filename", "last_modified", "data"))
     assert got == [("landing/fx/2024-12-01.json", dt.datetime(2024, 12, 2), PRETTY),
                    ("landing/fx/2025-01-01.json", dt.datetime(2025, 1, 2), PAYLOAD),
                    ("landing/fx/2025-01-07.json", dt.datetime(2025, 1, 8), "")]
 
 
 def test_empty_or_absent_landing_loads_nothing(spark, scratch):
-    assert load_landing(spark, f"{scratch}/nothing", f"{scratch}/raw", f"{scratch}/cp") == []
+    assert load_landing(spark, f"{scratch}/nothing", f"{scratch}/raw", f"{scratch}/cp") is None
     os.makedirs(f"{scratch}/empty/landing/fx")
-    assert load_landing(spark, f"{scratch}/empty", f"{scratch}/raw2", f"{scratch}/cp2") == []
+    run = load_landing(spark, f"{scratch}/empty", f"{scratch}/raw2", f"{scratch}/cp2")
+    assert read_loaded(spark, f"{scratch}/raw2").where(f"load_run = '{run}'").count() == 0
 
 
 RAW_SCHEMA = "filename string, last_modified timestamp_ntz, data string"

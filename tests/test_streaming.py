@@ -76,3 +76,17 @@ def test_restart_resumes_without_loss_or_double_counting(spark, scratch):
     tables = run(spark, f"{scratch}/src", f"{scratch}/state", ("daily",))
     expected = rows_of(daily_change(current_rates(spark.createDataFrame(rows, SCHEMA))))
     assert rows_of(read_daily(spark, tables)) == expected
+
+
+def test_replayed_batch_writes_nothing_twice(spark, scratch):
+    from fxseries.streaming.maintained import apply_batch
+
+    rows = history(seed=5, days=20)
+    batch = spark.createDataFrame(rows, SCHEMA)
+    tables = MaintainedTables(f"{scratch}/tables")
+    apply_batch(spark, batch, 0, tables, ("daily",))
+    apply_batch(spark, batch, 0, tables, ("daily",))
+    expected = rows_of(daily_change(current_rates(batch)))
+    assert rows_of(read_daily(spark, tables)) == expected
+    markers = [n for n in os.listdir(f"{scratch}/tables/daily_change/_commits") if not n.startswith(".")]
+    assert len(markers) == 1
