@@ -7,15 +7,17 @@ Streaming source. Each micro-batch is applied with ``foreachBatch``:
    rate of a key is the max over (update time, rate) of all its logged rows,
    which is commutative and idempotent: rows may arrive in any order or split
    and the result is the same.
-2. Every month of the daily table that a changed date or the day after it
+2. Every unit of the daily table that a changed date or the day after it
    falls into is recomputed from the log and appended as a new version.
-3. Every month of the weekly table whose Monday is a changed week or the week
+3. Every unit of the weekly table whose Monday is a changed week or the week
    after it is recomputed the same way.
 
-Tables are append-only. A batch writes into a fresh attempt folder
-(``month=/batch=/attempt=``) and then records a commit marker; readers use
-committed attempts only, and for the daily and weekly tables the newest batch
-of each month. A batch replayed after a failure finds its marker and writes
+The unit of recomputation is a month of one series bucket (a hash of feed and
+pair), so a sparse late correction rewrites one bucket-month, not a month of
+every series. Tables are append-only. A batch writes into a fresh attempt
+folder (``month=/bucket=/batch=/attempt=``) and then records a commit marker;
+readers use committed attempts only, and for the daily and weekly tables the
+newest batch of each unit. A batch replayed after a failure finds its marker and writes
 nothing, and an attempt that died before its marker is never read. Nothing is
 deleted, no row is dropped for lateness, and the result never depends on how
 the input was batched.
@@ -36,8 +38,10 @@ from fxseries.operators.current import RATE_KEYS, SERIES_KEYS, current_rates
 from fxseries.operators.series import daily_change, weekly_comparison
 
 QUOTE_SCHEMA = "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz"
-MONTH, BATCH, ATTEMPT = "month", "batch", "attempt"
-_VERSION_COLUMNS = f"{MONTH} date, {BATCH} long, {ATTEMPT} string"
+MONTH, BUCKET, BATCH, ATTEMPT = "month", "bucket", "batch", "attempt"
+UNIT = [MONTH, BUCKET]
+_VERSION_COLUMNS = f"{MONTH} date, {BUCKET} int, {BATCH} long, {ATTEMPT} string"
+DEFAULT_BUCKETS = 16
 DAILY_SCHEMA = ("feed string, pair string, prev_date date, date_val date, prev_rate double, "
                 "rate double, prc_change double")
 WEEKLY_SCHEMA = ("feed string, pair string, week_comparison_text string, prev_first_week_day date, "
@@ -49,9 +53,10 @@ WEEKLY_SCHEMA = ("feed string, pair string, week_comparison_text string, prev_fi
 
 @dataclass(frozen=True)
 class MaintainedTables:
-    """Folders of the tables one maintained stream keeps."""
+    """Folders of the tables one maintained stream keeps, and its number of series buckets."""
 
     root: str
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def current(self) -> str:
@@ -70,6 +75,10 @@ def _month(col: Column) -> Column:
     return F.trunc(col, "month")
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(buckets)).cast("int")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -97,7 +106,7 @@ def _append_version(spark: SparkSession, df: DataFrame, path: str, batch_id: int
         return
     attempt = uuid.uuid4().hex
     (df.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
-     .write.mode("append").partitionBy(MONTH, BATCH, ATTEMPT).parquet(path))
+     .write.mode("append").partitionBy(MONTH, BUCKET, BATCH, ATTEMPT).parquet(path))
     marker, fs = _fs(spark, f"{path}/_commits/{batch_id}-{attempt}")
     fs.create(marker, False).close()
 
@@ -110,13 +119,23 @@ def _committed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.where(F.col(ATTEMPT).isin([a for _, a in commits]))
 
 
-def _latest_per_month(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy(MONTH).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(latest, [MONTH, BATCH], "left_semi")
+def _latest_per_unit(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy(*UNIT).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(latest, [*UNIT, BATCH], "left_semi")
+
 
+def _in_units(spark: SparkSession, rows: DataFrame, units: Sequence[tuple[dt.date, int]]) -> DataFrame:
+    """Rows of the given (month, bucket) units; the partition filters prune the scan first."""
+    months = sorted({m for m, _ in units})
+    buckets = sorted({b for _, b in units})
+    wanted = spark.createDataFrame(list(units), f"{MONTH} date, {BUCKET} int")
+    return (rows.where(F.col(MONTH).isin(months) & F.col(BUCKET).isin(buckets))
+            .join(F.broadcast(wanted), UNIT, "left_semi"))
 
-def _current_for(spark: SparkSession, tables: MaintainedTables, months: Sequence[dt.date]) -> DataFrame:
-    rows = _committed_rows(spark, tables.current, QUOTE_SCHEMA).where(F.col(MONTH).isin(list(months)))
+
+def _current_for(spark: SparkSession, tables: MaintainedTables,
+                 units: Sequence[tuple[dt.date, int]]) -> DataFrame:
+    rows = _in_units(spark, _committed_rows(spark, tables.current, QUOTE_SCHEMA), units)
     return current_rates(rows.select(*RATE_KEYS, "rate", "updated_at"))
 
 
@@ -125,8 +144,8 @@ def _shift_month(month: dt.date, delta: int) -> dt.date:
     return dt.date(y, m + 1, 1)
 
 
-def _with_neighbours(months: Sequence[dt.date]) -> list[dt.date]:
-    return sorted({_shift_month(m, d) for m in months for d in (-1, 0, 1)})
+def _with_neighbours(units: Sequence[tuple[dt.date, int]]) -> list[tuple[dt.date, int]]:
+    return sorted({(_shift_month(m, d), b) for m, b in units for d in (-1, 0, 1)})
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: MaintainedTables,
@@ -145,29 +164,31 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: Ma
 def _apply(spark: SparkSession, incoming: DataFrame, batch_id: int, tables: MaintainedTables,
            keep: Sequence[str], run_ts: dt.datetime | str | None) -> None:
     d, w = F.col("date_val"), week_start(F.col("date_val"))
-    # Months touched by the batch, per use; bounded by the calendar, not by the data.
+    incoming = incoming.withColumn(BUCKET, _bucket(tables.buckets))
+
+    def tag(use: str, month: Column) -> Column:
+        return F.struct(F.lit(use).alias("use"), month.alias("m"), F.col(BUCKET).alias("b"))
+
+    # Units touched by the batch, per use: at most months x buckets, whatever the data size.
     tagged = incoming.select(F.explode(F.array(
-        F.struct(F.lit("rows").alias("use"), _month(d).alias("m")),
-        F.struct(F.lit("daily").alias("use"), _month(d).alias("m")),
-        F.struct(F.lit("daily").alias("use"), _month(F.date_add(d, 1)).alias("m")),
-        F.struct(F.lit("weekly").alias("use"), _month(w).alias("m")),
-        F.struct(F.lit("weekly").alias("use"), _month(F.date_add(w, 7)).alias("m")))).alias("t"))
-    months: dict[str, list[dt.date]] = {}
-    for row in tagged.select("t.use", "t.m").distinct().collect():
-        months.setdefault(row["use"], []).append(row["m"])
-    if not months:
+        tag("daily", _month(d)), tag("daily", _month(F.date_add(d, 1))),
+        tag("weekly", _month(w)), tag("weekly", _month(F.date_add(w, 7))))).alias("t"))
+    units: dict[str, list[tuple[dt.date, int]]] = {}
+    for row in tagged.select("t.use", "t.m", "t.b").distinct().collect():
+        units.setdefault(row["use"], []).append((row["m"], row["b"]))
+    if not units:
         return
     _append_version(spark, incoming.withColumn(MONTH, _month(d)), tables.current, batch_id)
     if "daily" in keep:
-        target = sorted(months["daily"])
+        target = sorted(units["daily"])
         part = (daily_change(_current_for(spark, tables, _with_neighbours(target)))
-                .withColumn(MONTH, _month(F.col("date_val"))).where(F.col(MONTH).isin(target)))
-        _append_version(spark, part, tables.daily, batch_id)
+                .withColumns({MONTH: _month(F.col("date_val")), BUCKET: _bucket(tables.buckets)}))
+        _append_version(spark, _in_units(spark, part, target), tables.daily, batch_id)
     if "weekly" in keep:
-        target = sorted(months["weekly"])
+        target = sorted(units["weekly"])
         part = (weekly_comparison(_current_for(spark, tables, _with_neighbours(target)), SERIES_KEYS, run_ts)
-                .withColumn(MONTH, _month(F.col("curr_first_week_day"))).where(F.col(MONTH).isin(target)))
-        _append_version(spark, part, tables.weekly, batch_id)
+                .withColumns({MONTH: _month(F.col("curr_first_week_day")), BUCKET: _bucket(tables.buckets)}))
+        _append_version(spark, _in_units(spark, part, target), tables.weekly, batch_id)
 
 
 def maintain(spark: SparkSession, source: DataFrame, tables: MaintainedTables, checkpoint_path: str,
@@ -197,12 +218,12 @@ def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def read_daily(spark: SparkSession, tables: MaintainedTables) -> DataFrame:
-    """The maintained daily table: the newest committed version of every month."""
-    return _latest_per_month(_committed_rows(spark, tables.daily, DAILY_SCHEMA)).select(
+    """The maintained daily table: the newest committed version of every unit."""
+    return _latest_per_unit(_committed_rows(spark, tables.daily, DAILY_SCHEMA)).select(
         *[c.split()[0] for c in DAILY_SCHEMA.split(", ")])
 
 
 def read_weekly(spark: SparkSession, tables: MaintainedTables) -> DataFrame:
-    """The maintained weekly table: the newest committed version of every month."""
-    return _latest_per_month(_committed_rows(spark, tables.weekly, WEEKLY_SCHEMA)).select(
+    """The maintained weekly table: the newest committed version of every unit."""
+    return _latest_per_unit(_committed_rows(spark, tables.weekly, WEEKLY_SCHEMA)).select(
         *[c.split()[0] for c in WEEKLY_SCHEMA.split(", ")])
