@@ -41,7 +41,9 @@ QUOTE_SCHEMA = "feed string, pair string, date_val date, rate double, updated_at
 MONTH, BUCKET, BATCH, ATTEMPT = "month", "bucket", "batch", "attempt"
 UNIT = [MONTH, BUCKET]
 _VERSION_COLUMNS = f"{MONTH} date, {BUCKET} int, {BATCH} long, {ATTEMPT} string"
-DEFAULT_BUCKETS = 16
+# Series buckets per month. Raise it with the data: a unit (one month of one bucket)
+# should stay well above a file's worth of rows, about 128 MB.
+DEFAULT_BUCKETS = 4
 DAILY_SCHEMA = ("feed string, pair string, prev_date date, date_val date, prev_rate double, "
                 "rate double, prc_change double")
 WEEKLY_SCHEMA = ("feed string, pair string, week_comparison_text string, prev_first_week_day date, "
