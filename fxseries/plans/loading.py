@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxseries.operators.payloads import missing_rates, payload_rates, raw_quarantine
+from fxseries.operators.payloads import missing_rates, payload_dates, payload_rates, raw_quarantine
 from fxseries.sources.tables import write_and_read
 from fxseries.streaming.raw_load import load_landing, read_loaded
 
@@ -40,9 +40,12 @@ def load_and_type(spark: SparkSession, base_dir: str, rates: DataFrame, tables:
     if run_id is None or new_files.isEmpty():
         return rates.select(*RATE_COLUMNS)
     write_and_read(spark, raw_quarantine(new_files), f"{tables.quarantine}/run={run_id}")
-    touched = payload_rates(new_files).select("feed", "date_val").distinct()
-    # Those dates are retyped over every loaded file, so an older file never beats a newer one.
-    incoming = payload_rates(raw, only=touched)
+    touched = payload_dates(new_files)
+    # Those dates are retyped over every loaded file of theirs, so an older file never beats a
+    # newer one; the files are found by the stored date text, without parsing the others.
+    same_dates = raw.join(touched.select("feed", F.date_format("date_val", "yyyy-MM-dd").alias("payload_date")),
+                          ["feed", "payload_date"], "left_semi")
+    incoming = payload_rates(same_dates)
     inserted = write_and_read(spark, missing_rates(incoming, rates).select(*RATE_COLUMNS),
                               f"{tables.inserted}/run={run_id}")
     return rates.select(*RATE_COLUMNS).unionByName(inserted)

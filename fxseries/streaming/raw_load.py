@@ -9,6 +9,10 @@ deleted. A file with an old modification time is still picked up
 (``maxFileAge`` is lifted). Every row carries the id of the run that loaded
 it, so a caller can find the files new in its own run.
 
+Each row also keeps the text of the document's top-level ``date``, so later
+steps can find the files of a date with a plain join instead of parsing every
+loaded document again.
+
 Spark's file scans skip zero-length files, so after the stream has caught up
 empty ``.json`` files are appended separately, keyed on name and modification
 time so that they too are loaded once.
@@ -21,7 +25,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RAW_SCHEMA = "filename string, last_modified timestamp_ntz, feed string, data string, load_run string"
+RAW_SCHEMA = ("filename string, last_modified timestamp_ntz, feed string, data string, load_run string, "
+              "payload_date string")
 _RELATIVE = r"((landing)/([^/]+)/[^/]+)$"
 
 
@@ -30,6 +35,11 @@ def _relative(path_col: F.Column, prefix: str) -> tuple[F.Column, F.Column]:
     return F.regexp_extract(path_col, pattern, 1), F.regexp_extract(path_col, pattern, 3)
 
 
+def payload_date_text(text: F.Column) -> F.Column:
+    """The text under the document's top-level "date", kept so later steps can find a date's files unparsed."""
+    return F.try_variant_get(F.try_parse_json(text), "$.date", "string")
+
+
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     """The committed rows of the raw table."""
     return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
@@ -61,7 +71,8 @@ def load_landing(spark: SparkSession, base_dir: str, raw_path: str, checkpoint_p
     rows = (reader.load(f"{base_dir}/{prefix}/*")
             .select(filename.alias("filename"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
-                    feed.alias("feed"), F.col("value").alias("data"), F.lit(run_id).alias("load_run")))
+                    feed.alias("feed"), F.col("value").alias("data"), F.lit(run_id).alias("load_run"),
+                    payload_date_text(F.col("value")).alias("payload_date")))
     query = (rows.writeStream.format("parquet")
              .option("path", raw_path).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
@@ -79,7 +90,8 @@ def _append_empty_files(spark: SparkSession, base_dir: str, raw_path: str, prefi
     filename, feed = _relative(F.col("path"), prefix)
     empty = listed.select(filename.alias("filename"),
                           F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("last_modified"),
-                          feed.alias("feed"), F.lit("").alias("data"), F.lit(run_id).alias("load_run"))
+                          feed.alias("feed"), F.lit("").alias("data"), F.lit(run_id).alias("load_run"),
+                          F.lit(None).cast("string").alias("payload_date"))
     empty = empty.join(read_loaded(spark, raw_path), ["filename", "last_modified"], "left_anti")
     empty = empty.checkpoint(eager=True)
     if not empty.isEmpty():
