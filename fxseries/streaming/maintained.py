@@ -53,6 +53,17 @@ WEEKLY_SCHEMA = ("feed string, pair string, week_comparison_text string, prev_fi
                  + ", slope string, last_updated_run timestamp_ntz, run_timestamp timestamp_ntz")
 
 
+def suggested_buckets(input_bytes: int, months: int, unit_bytes: int = 128 << 20) -> int:
+    """Series buckets that keep one month of one bucket near ``unit_bytes`` of input."""
+    return max(1, -(-input_bytes // max(1, months * unit_bytes)))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a folder, from file-system metadata only."""
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 @dataclass(frozen=True)
 class MaintainedTables:
     """Folders of the tables one maintained stream keeps, and its number of series buckets."""
