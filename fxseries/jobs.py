@@ -4,7 +4,7 @@ Each job takes a ``SparkSession`` and the folder holding the tables
 (``<tables_dir>/<name>.parquet``) and returns its result as a DataFrame.
 Jobs that must store a table write it to a new folder under the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``) and return the stored
-rows. Run times and reference times are parameters; the defaults are the
+rows. Run times and as-of times are parameters; the defaults are the
 dates the project's sample runs use.
 """
 
@@ -26,7 +26,7 @@ from fxseries.sources.service import RecordedService
 
 # Default run time of extraction and analysis runs.
 RUN_TS = dt.datetime(2025, 2, 1)
-# Default reference time of freshness checks, and the rate table's limits in days.
+# Default as-of time of freshness checks, and the rate table's limits in days.
 FRESHNESS_AS_OF = dt.datetime(2025, 1, 3)
 WARN_AFTER_DAYS, ERROR_AFTER_DAYS = 3, 7
 
