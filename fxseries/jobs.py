@@ -135,6 +135,11 @@ def wide_source_freshness(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     return quality.freshness(_wide(spark, tables_dir), ["feed"], as_of, WARN_AFTER_DAYS, ERROR_AFTER_DAYS)
 
 
+def rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing days inside every rate series of the long table."""
+    return quality.rate_gaps(_current(spark, tables_dir))
+
+
 def ledger_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.ledger_conflicts(_read(spark, tables_dir, t.EXTRACT_LEDGER))
 

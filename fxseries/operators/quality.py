@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxseries.functions.values import quoted
@@ -118,3 +118,19 @@ def ledger_conflicts(ledger: DataFrame) -> DataFrame:
                  F.count_distinct("request_id").alias("n_requests"),
                  F.sort_array(F.collect_set("status")).alias("statuses"))
             .where(F.col("n_rows") >= 2))
+
+
+def rate_gaps(rates: DataFrame, keys: Sequence[str] = ("feed", "pair")) -> DataFrame:
+    """Runs of missing calendar days inside each series, one row per run.
+
+    ``rates`` holds at most one row per series and date (current rates). A gap
+    is a run of days between two held dates; days before a series' first or
+    after its last date are not gaps. These are the days whose day-over-day
+    change cannot be computed. One window pass with ``lag`` per series.
+    """
+    w = Window.partitionBy(*keys).orderBy("date_val")
+    prev = F.lag("date_val").over(w)
+    return (rates.select(*keys, "date_val", prev.alias("_prev"))
+            .where(F.date_diff("date_val", "_prev") > 1)
+            .select(*keys, F.date_add("_prev", 1).alias("gap_start"), F.date_sub("date_val", 1).alias("gap_end"),
+                    (F.date_diff("date_val", "_prev") - 1).cast("int").alias("missing_days")))

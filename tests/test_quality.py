@@ -52,3 +52,13 @@ def test_ledger_conflicts_lists_sorted_distinct_statuses(spark):
             (2, "fx", d("2025-01-01"), None), (3, "fx", d("2025-01-02"), "Completed")]
     df = spark.createDataFrame(rows, "request_id long, process_name string, extract_date date, status string")
     assert rows_of(ledger_conflicts(df)) == [("fx", d("2025-01-01"), 3, 2, ("Completed", "Failed"))]
+
+
+def test_rate_gaps_between_held_days(spark):
+    from fxseries.operators.quality import rate_gaps
+
+    rows = [("fx", "USDMXN", d(x)) for x in ("2025-01-01", "2025-01-02", "2025-01-05", "2025-01-07")]
+    rows += [("fx", "USDEUR", d("2025-01-03"))]
+    df = spark.createDataFrame(rows, "feed string, pair string, date_val date")
+    assert rows_of(rate_gaps(df)) == [("fx", "USDMXN", d("2025-01-03"), d("2025-01-04"), 2),
+                                      ("fx", "USDMXN", d("2025-01-06"), d("2025-01-06"), 1)]
