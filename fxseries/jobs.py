@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fxseries.functions.values import PAIR_COLUMNS
-from fxseries.operators import current, fetch, ledger, payloads, quality, ranges, requests, series, wide
+from fxseries.operators import current, fetch, payloads, quality, ranges, requests, series, wide
 from fxseries.operators.incremental import WEEK_KEY, merge_by_key
 from fxseries.plans.analysis import AnalysisTables, analysis_run
 from fxseries.plans.extraction import RunOutputs, extraction_run, rerun_calls, runs_until_done
