@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -150,10 +151,6 @@ class Vocabulary:
         self.known = {MARK + token: i.to_bytes(4, "little") for token, i in self.special.items()}
         self.known_chars = 0
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens of the ids, special ones included, joined by spaces."""
-        return " ".join(map(self.tokens.__getitem__, ids))
-
 
 def _byte_characters() -> list[str]:
     """The printable character that stands for each byte: itself, or the next free one from 256."""
@@ -195,7 +192,7 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encoded(vocabulary: Vocabulary, batches: Iterable[pa.Array], size: int = 12 << 20) -> Iterator[list[bytes]]:
+def encoded(vocabulary: Vocabulary, batches: Iterable[pa.Array], size: int = 4 << 20) -> Iterator[list[bytes]]:
     """The ids of every batch of texts; about ``size`` bytes of text share one pair index."""
     held: list[list[str | None]] = []
     waiting = 0
@@ -233,9 +230,11 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", name: str = "d
 
     @F.arrow_udf("string")
     def decoded(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = vocabulary_of(description)
+        tokens = pa.array(vocabulary_of(description).tokens)
         for batch in lists:
-            yield pa.array([vocabulary.decode(x or ()) for x in batch.to_pylist()], pa.string())
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(batch), 0)))
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(batch.flatten()))
+            yield pc.binary_join(parts, " ")
 
     return df.withColumn(name, decoded.asNondeterministic()(ids))
 
