@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxseries.llm.frames import bounded_sample, load
+from fxseries.session import work_dir
+from fxseries.sources.tables import write_and_read
 
 #: Statistics of whole texts: counts for the base rules, then the shares that the forest splits on.
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -31,6 +33,8 @@ MARKS = b"!?.,;:\"'()-"
 SAMPLE = 20_000
 TREES = 100
 TREE_ROWS = 256
+#: Splits may lie this many standard deviations outside the good documents.
+REACH = 3
 #: Rejecting one good document is as bad as keeping so many bad ones.
 GOOD_WEIGHT = 10
 
@@ -150,7 +154,7 @@ def fit(described: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[
     good = rows.loc[rows.quality == 1, SHARES].to_numpy()
     if len(good) < 2:
         return None, 1.0
-    forest = IsolationForest(good, rows[SHARES].std().to_numpy())
+    forest = IsolationForest(good, REACH * rows[SHARES].std().to_numpy())
     scores = forest.score(rows[SHARES].to_numpy())
     order = np.argsort(scores)
     is_good = (rows.quality == 1).to_numpy()[order]
@@ -172,7 +176,8 @@ def judge(described: DataFrame, labels: DataFrame) -> DataFrame:
     quality (1 good, 0 bad). The given rows are stored once, so leave out columns
     that are not needed. Columns with the names of the results are replaced.
     """
-    described = described.checkpoint()
+    spark = described.sparkSession
+    described = write_and_read(spark, described, work_dir(spark, "statistics"))
     forest, limit = fit(described, labels)
 
     @F.pandas_udf("double")
