@@ -36,7 +36,7 @@ SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Stands before a special token among the words, which hold no capitals otherwise.
 MARK = "A"
 #: Characters of the words whose ids a worker keeps.
-KEPT_CHARS = 8_000_000
+KEPT_CHARS = 5_000_000
 
 
 class Vocabulary:
@@ -50,6 +50,7 @@ class Vocabulary:
         self.tokens = [""] * self.size
         for token, i in [*ids.items(), *self.special.items()]:
             self.tokens[i] = token
+        self.strings = pa.array(self.tokens)
         shown = _byte_characters()
         self.inner = np.array([ids[c] for c in shown], np.int64)
         self.final = np.array([ids[c + "</w>"] for c in shown], np.int64)
@@ -206,22 +207,39 @@ def encoded(vocabulary: Vocabulary, batches: Iterable[pa.Array], size: int = 4 <
             held, waiting = [], 0
 
 
-def encode(df: DataFrame, vocabulary_path: str, text: str = "text", name: str = "ids") -> DataFrame:
-    """Add the token ids of every whole text as ``array<int>``.
+def _lists(batch: list[bytes]) -> pa.ListArray:
+    """The ids of a batch of texts as Arrow lists."""
+    ends = np.cumsum([0, *map(len, batch)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(batch), "<i4")))
+
+
+def _texts(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
+    """The tokens of each list of ids, joined by spaces."""
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
+    return pc.binary_join(
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), vocabulary.strings.take(lists.flatten())), " ")
+
+
+def encode(df: DataFrame, vocabulary_path: str, text: str = "text", name: str = "ids",
+           decoded: str | None = None) -> DataFrame:
+    """Add the token ids of every whole text as ``array<int>``, and their text again as ``decoded`` if named.
 
     A null or empty text has no ids. Special tokens written in a text get their
-    own ids; none are added. A column already called ``name`` is replaced.
+    own ids; none are added. Columns with the names of the results are replaced.
     """
     description = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in encoded(vocabulary_of(description), texts):
-            ends = np.cumsum([0, *map(len, batch)]) // 4
-            yield pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(batch), "<i4")))
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = vocabulary_of(description)
+        for batch in encoded(vocabulary, texts):
+            ids = _lists(batch)
+            back = _texts(vocabulary, ids) if decoded else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
 
-    return df.withColumn(name, ids.asNondeterministic()(text))
+    both = df.withColumn("__coded", coded.asNondeterministic()(text))
+    results = {name: F.col("__coded.ids")} | ({decoded: F.col("__coded.decoded")} if decoded else {})
+    return both.withColumns(results).drop("__coded")
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -230,11 +248,8 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", name: str = "d
 
     @F.arrow_udf("string")
     def decoded(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(vocabulary_of(description).tokens)
         for batch in lists:
-            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(batch), 0)))
-            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(batch.flatten()))
-            yield pc.binary_join(parts, " ")
+            yield _texts(vocabulary_of(description), batch)
 
     return df.withColumn(name, decoded.asNondeterministic()(ids))
 
@@ -251,7 +266,7 @@ def round_trips(spark: SparkSession, tables_dir: str, vocabulary_path: str | Non
     and decoded_sha256 (of the decoded text).
     """
     path = vocabulary_path or word_vocabulary()
-    both = decode(encode(load(spark, tables_dir, "documents").select("doc_id", "text"), path), path)
+    both = encode(load(spark, tables_dir, "documents").select("doc_id", "text"), path, decoded="decoded")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
