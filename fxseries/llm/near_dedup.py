@@ -195,7 +195,8 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
         for batch in batches:
             yield pa.array([signature(shingles(t)) for t in batch.to_pylist()], pa.binary())
 
-    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
+    kept = firsts.select(F.col("first").alias("id"), "sketches").join(members.select("id").distinct(), "id", "left_semi")
+    wanted = texts.join(kept, "id")
     candidates = write_and_read(spark, wanted.withColumn("signature", signed("text")), work_dir(spark, "candidates"))
 
     # Each text is compared with the first one of each of its buckets, which links most groups.
@@ -204,7 +205,7 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
     links = checked.where("linked")
     groups = connected_components(links)
     # What is left are pairs of one bucket between groups; a short signature tells which may be linked.
-    between = (members.select("key", "id").join(candidates.select("id", "signature"), "id")
+    between = (members.select("key", "id").join(candidates.select("id", "signature", "sketches"), "id")
                .join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     mixed = between.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     likely = compare_in_blocks(between.join(mixed.where("low < high").select("key"), "key"), "key", "id",
@@ -231,13 +232,17 @@ def verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def likely_pairs(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
-    """Pairs of different groups whose signatures agree as often as linked texts' do."""
+    """Pairs of different groups whose signatures agree as often as linked texts' do.
+
+    A pair that shares several sketches is given in the bucket of the first one only.
+    """
     def bins(part: pd.DataFrame) -> np.ndarray:
         return np.frombuffer(b"".join(part["signature"]), np.uint8).reshape(-1, BINS)
 
     right = rows if others is None else others
     left_bins, right_bins = bins(rows), bins(right)
     ids, groups = right["id"].to_numpy(), right["component"].to_numpy()
+    left_keys, right_keys, key = np.stack(rows["sketches"]), np.stack(right["sketches"]), rows["key"].iat[0]
     for i, (row_id, group) in enumerate(zip(rows["id"], rows["component"], strict=True)):
         start = i + 1 if others is None else 0
         places = start + np.flatnonzero(groups[start:] != group)
@@ -245,7 +250,9 @@ def likely_pairs(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[pd
             continue
         theirs = right_bins[places]
         agreeing = ((theirs == left_bins[i]) & (theirs > 0)).sum(1)
-        found = ids[places[agreeing >= ESTIMATE * ((theirs > 0) | (left_bins[i] > 0)).sum(1)]]
+        places = places[agreeing >= ESTIMATE * ((theirs > 0) | (left_bins[i] > 0)).sum(1)]
+        shared = (right_keys[places] == left_keys[i]).argmax(1)
+        found = ids[places[left_keys[i][shared] == key]]
         if len(found):
             yield pd.DataFrame({"a": np.minimum(found, row_id), "b": np.maximum(found, row_id)})
 
