@@ -1,11 +1,10 @@
 """Column-level building blocks: value arithmetic, week labels and strict JSON tests."""
 
 from fxseries.functions.values import (
-    CURRENCY_CODES,
     PAIR_COLUMNS,
     PAIRS,
     diff_values,
-    exact_mean,
+    ordered_mean,
     iso_date_label,
     percent_change,
     percent_diff_values,
@@ -15,6 +14,6 @@ from fxseries.functions.values import (
 )
 
 __all__ = [
-    "CURRENCY_CODES", "PAIRS", "PAIR_COLUMNS", "diff_values", "exact_mean", "iso_date_label",
+    "PAIRS", "PAIR_COLUMNS", "diff_values", "ordered_mean", "iso_date_label",
     "percent_change", "percent_diff_values", "round_half_up", "slope_label", "week_start",
 ]

@@ -16,8 +16,14 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_json(text: Column) -> Column:
-    """VARIANT of the text, NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, NULL when it is NULL or not one valid JSON value.
+
+    The parser stops at the end of the first value. Inside an object and inside an
+    array, whatever follows it is an error, and no text fits into both but a value.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(alone, F.try_variant_get(inside, "$.value", "variant"))
 
 
 def json_type(value: Column) -> Column:

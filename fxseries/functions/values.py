@@ -9,30 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-style currency codes quoted against USD, in the order of the rate
-# table's columns; the pair names are "USD" + code (USDAED ... USDZWL).
-CURRENCY_CODES = """
-AED AFN ALL AMD ANG AOA ARS AUD AWG AZN BAM BBD BDT BGN BHD BIF BMD BND BOB BRL BSD BTC BTN BWP
-BYN BYR BZD CAD CDF CHF CLF CLP CNH CNY COP CRC CUC CUP CVE CZK DJF DKK DOP DZD EGP ERN ETB EUR
-FJD FKP GBP GEL GGP GHS GIP GMD GNF GTQ GYD HKD HNL HRK HTG HUF IDR ILS IMP INR IQD IRR ISK JEP
-JMD JOD JPY KES KGS KHR KMF KPW KRW KWD KYD KZT LAK LBP LKR LRD LSL LTL LVL LYD MAD MDL MGA MKD
-MMK MNT MOP MRU MUR MVR MWK MXN MYR MZN NAD NGN NIO NOK NPR NZD OMR PAB PEN PGK PHP PKR PLN PYG
-QAR RON RSD RUB RWF SAR SBD SCR SDG SEK SGD SHP SLE SLL SOS SRD STD SVC SYP SZL THB TJS TMT TND
-TOP TRY TTD TWD TZS UAH UGX UYU UZS VES VND VUV WST XAF XAG XAU XCD XDR XOF XPF YER ZAR ZMK ZMW
-ZWL
+# Pairs quoted against USD, in the order of the rate table's columns.
+PAIRS = """
+USDAED USDAFN USDALL USDAMD USDANG USDAOA USDARS USDAUD USDAWG USDAZN USDBAM USDBBD USDBDT USDBGN USDBHD USDBIF
+USDBMD USDBND USDBOB USDBRL USDBSD USDBTC USDBTN USDBWP USDBYN USDBYR USDBZD USDCAD USDCDF USDCHF USDCLF USDCLP
+USDCNH USDCNY USDCOP USDCRC USDCUC USDCUP USDCVE USDCZK USDDJF USDDKK USDDOP USDDZD USDEGP USDERN USDETB USDEUR
+USDFJD USDFKP USDGBP USDGEL USDGGP USDGHS USDGIP USDGMD USDGNF USDGTQ USDGYD USDHKD USDHNL USDHRK USDHTG USDHUF
+USDIDR USDILS USDIMP USDINR USDIQD USDIRR USDISK USDJEP USDJMD USDJOD USDJPY USDKES USDKGS USDKHR USDKMF USDKPW
+USDKRW USDKWD USDKYD USDKZT USDLAK USDLBP USDLKR USDLRD USDLSL USDLTL USDLVL USDLYD USDMAD USDMDL USDMGA USDMKD
+USDMMK USDMNT USDMOP USDMRU USDMUR USDMVR USDMWK USDMXN USDMYR USDMZN USDNAD USDNGN USDNIO USDNOK USDNPR USDNZD
+USDOMR USDPAB USDPEN USDPGK USDPHP USDPKR USDPLN USDPYG USDQAR USDRON USDRSD USDRUB USDRWF USDSAR USDSBD USDSCR
+USDSDG USDSEK USDSGD USDSHP USDSLE USDSLL USDSOS USDSRD USDSTD USDSVC USDSYP USDSZL USDTHB USDTJS USDTMT USDTND
+USDTOP USDTRY USDTTD USDTWD USDTZS USDUAH USDUGX USDUYU USDUZS USDVES USDVND USDVUV USDWST USDXAF USDXAG USDXAU
+USDXCD USDXDR USDXOF USDXPF USDYER USDZAR USDZMK USDZMW USDZWL
 """.split()
-
-BASE_CURRENCY = "USD"
-PAIRS = [BASE_CURRENCY + code for code in CURRENCY_CODES]
 # Column names of the wide rate table (lower case), in the same order as PAIRS.
 PAIR_COLUMNS = [pair.lower() for pair in PAIRS]
 
 # Slope labels of the weekly comparison.
 INCREASE, DECREASE, SAME = "INCREASE", "DECREASE", "SAME"
 
-# Decimal type used to sum rates exactly before taking a mean.
-_EXACT_SUM_TYPE = "decimal(30,12)"
-
 
 def diff_values(val1: Column, val2: Column | None = None) -> Column:
     """``val1 - val2``; ``val2`` defaults to 0."""
@@ -70,15 +66,15 @@ def slope_label(diff_last: Column) -> Column:
             .otherwise(F.lit(SAME)))
 
 
-def exact_mean(col: Column) -> Column:
-    """Arithmetic mean of the non-NULL values, NULL when there are none.
+def ordered_mean(col: Column) -> Column:
+    """Arithmetic mean of the few non-NULL values of a group, NULL when there are none.
 
-    The values are summed as decimals, so the result does not depend on the
-    order in which partitions are combined.
+    The values are added in ascending order, so the result does not depend on
+    the order in which partitions are combined. A group is one series' week.
     """
-    n = F.count(col)
-    total = F.sum(col.cast(_EXACT_SUM_TYPE)).cast("double")
-    return F.when(n > 0, total / n)
+    values = F.array_sort(F.collect_list(col.cast("double")))
+    total = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return F.when(F.size(values) > 0, total / F.size(values))
 
 
 def text_array(values) -> Column:

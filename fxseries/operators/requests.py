@@ -42,7 +42,8 @@ def _with_dates(requests: DataFrame) -> DataFrame:
         "*",
         blank.alias("_blank"),
         is_object(doc).alias("_object"),
-        F.when(usable, F.try_variant_get(raw, "$", "array<string>")).alias("dates"))
+        F.when(usable, F.transform(F.try_variant_get(raw, "$", "array<string>"),
+                                   lambda d: F.coalesce(d, F.lit("null")))).alias("dates"))
 
 
 def pending_requests(requests: DataFrame, statuses: Sequence[str] = PENDING_STATUSES) -> DataFrame:

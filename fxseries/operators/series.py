@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxseries.functions.values import (
-    exact_mean,
+    ordered_mean,
     iso_date_label,
     percent_change,
     percent_diff_values,
@@ -94,7 +94,7 @@ def weekly_values(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
             .groupBy(*keys, "first_week_day")
             .agg(F.max_by("rate", "date_val").alias("last_val"),
                  F.max("rate").alias("max_val"),
-                 exact_mean(F.col("rate")).alias("avg_val"),
+                 ordered_mean(F.col("rate")).alias("avg_val"),
                  F.count(F.lit(1)).alias("n_days"),
                  F.max("updated_at").alias("max_updated_at")))
 

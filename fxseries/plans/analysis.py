@@ -45,7 +45,7 @@ def analysis_run(spark: SparkSession, rates_wide: DataFrame, tables: AnalysisTab
     ``stored_weekly`` is the weekly table from an earlier run, if any; the new
     rows are merged into it by feed and week.
     """
-    stg = as_view(staging(rates_wide, PAIR_COLUMNS), "stg_exchange_rates")
+    stg = as_view(staging(rates_wide, PAIR_COLUMNS), "staged_rates")
     daily = write_and_read(spark, pair_daily_change(stg, pair_column), tables.path("daily_change"))
     weekly_rows = pair_weekly_comparison(stg, pair_column, run_ts)
     if stored_weekly is not None:

@@ -7,7 +7,7 @@ WITH mxn AS (SELECT id, feed, date_val, updated_at, usdmxn AS rate FROM rates_wi
     SELECT feed, first_week_day,
            max(CASE WHEN rn = 1 THEN rate END) AS last_val,
            max(rate) AS max_val,
-           CASE WHEN count(rate) > 0 THEN CAST(CAST(sum(CAST(CAST(rate AS VARCHAR) AS DECIMAL(30,12))) AS VARCHAR) AS DOUBLE) / count(rate) END AS avg_val,
+           avg(rate) AS avg_val,
            max(updated_at) AS max_updated_at
     FROM ww_rows GROUP BY feed, first_week_day
 ), cmp AS (

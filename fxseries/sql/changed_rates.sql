@@ -12,7 +12,7 @@ ewk_rows AS (
     SELECT feed, pair, first_week_day,
            arg_max_null(rate, date_val) AS last_val,
            max(rate) AS max_val,
-           CASE WHEN count(rate) > 0 THEN CAST(CAST(sum(CAST(CAST(rate AS VARCHAR) AS DECIMAL(30,12))) AS VARCHAR) AS DOUBLE) / count(rate) END AS avg_val,
+           avg(rate) AS avg_val,
            CAST(count(*) AS BIGINT) AS n_days,
            max(updated_at) AS max_updated_at
     FROM ewk_rows GROUP BY feed, pair, first_week_day

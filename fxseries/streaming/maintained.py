@@ -1,79 +1,46 @@
 """Day-over-day and week-over-week tables kept current while quote rows stream in.
 
 Quote rows (corrections and late rows included) arrive through a Structured
-Streaming source. Each micro-batch is applied with ``foreachBatch``:
-
-1. The batch's current rows are appended to the *current* log. The current
-   rate of a key is the max over (update time, rate) of all its logged rows,
-   which is commutative and idempotent: rows may arrive in any order or split
-   and the result is the same.
-2. Every unit of the daily table that a changed date or the day after it
-   falls into is recomputed from the log and appended as a new version.
-3. Every unit of the weekly table whose Monday is a changed week or the week
-   after it is recomputed the same way.
-
-The unit of recomputation is a month of one series bucket (a hash of feed and
-pair), so a sparse late correction rewrites one bucket-month, not a month of
-every series. Tables are append-only. A batch writes into a fresh attempt
-folder (``month=/bucket=/batch=/attempt=``) and then records a commit marker;
-readers use committed attempts only, and for the daily and weekly tables the
-newest batch of each unit. A batch replayed after a failure finds its marker and writes
-nothing, and an attempt that died before its marker is never read. Nothing is
-deleted, no row is dropped for lateness, and the result never depends on how
-the input was batched.
+Streaming source, and ``foreachBatch`` applies each micro-batch:
+
+1. The batch's rows are appended to the log of rates. The current rate of a key
+   is the one of its latest update, in whatever order and split rows arrive.
+2. The changed days and the days after them, or the changed weeks and the weeks
+   after them, are computed anew and appended under the batch's number.
+
+Readers take the newest row of each key. A rate is never withdrawn, so no row has
+to be deleted. A batch replayed after a failure appends the same rows again, which
+changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxseries.functions.values import week_start
 from fxseries.operators.current import RATE_KEYS, SERIES_KEYS, current_rates
-from fxseries.operators.series import daily_change, weekly_comparison
+from fxseries.operators.incremental import WEEK_KEY, affected_weeks, recompute_weeks
+from fxseries.operators.series import daily_change
 
 QUOTE_SCHEMA = "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz"
-MONTH, BUCKET, BATCH, ATTEMPT = "month", "bucket", "batch", "attempt"
-UNIT = [MONTH, BUCKET]
-_VERSION_COLUMNS = f"{MONTH} date, {BUCKET} int, {BATCH} long, {ATTEMPT} string"
-# Series buckets per month. Raise it with the data: a unit (one month of one bucket)
-# should stay well above a file's worth of rows, about 128 MB.
-DEFAULT_BUCKETS = 4
-DAILY_SCHEMA = ("feed string, pair string, prev_date date, date_val date, prev_rate double, "
-                "rate double, prc_change double")
-WEEKLY_SCHEMA = ("feed string, pair string, week_comparison_text string, prev_first_week_day date, "
-                 "curr_first_week_day date, " + ", ".join(
-                     f"{p}_{m}_val double" for m in ("last", "max", "avg")
-                     for p in ("curr", "prev", "diff", "percentage_diff"))
-                 + ", slope string, last_updated_run timestamp_ntz, run_timestamp timestamp_ntz")
-
-
-def suggested_buckets(input_bytes: int, months: int, unit_bytes: int = 128 << 20) -> int:
-    """Series buckets that keep one month of one bucket near ``unit_bytes`` of input."""
-    return max(1, -(-input_bytes // max(1, months * unit_bytes)))
-
-
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under a folder, from file-system metadata only."""
-    p, fs = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
+MONTH, BATCH = "month", "batch"
+# Days around a changed one whose rates its week and the next one are compared with.
+REACH = 14
 
 
 @dataclass(frozen=True)
 class MaintainedTables:
-    """Folders of the tables one maintained stream keeps, and its number of series buckets."""
+    """Folders of the tables that one maintained stream keeps."""
 
     root: str
-    buckets: int = DEFAULT_BUCKETS
 
     @property
-    def current(self) -> str:
-        return f"{self.root}/current_rates"
+    def rates(self) -> str:
+        return f"{self.root}/rates"
 
     @property
     def daily(self) -> str:
@@ -84,124 +51,51 @@ class MaintainedTables:
         return f"{self.root}/weekly_comparison"
 
 
-def _month(col: Column) -> Column:
-    return F.trunc(col, "month")
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _commits(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Committed (batch, attempt) pairs of a table: one small marker file each."""
-    p, fs = _fs(spark, f"{path}/_commits")
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith((".", "_")):
-            continue
-        batch, attempt = name.split("-", 1)
-        out.append((int(batch), attempt))
-    return out
-
-
-def _append_version(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
-    """Append ``df`` (with a ``month`` column) as batch ``batch_id``, once."""
-    if any(b == batch_id for b, _ in _commits(spark, path)):
-        return
-    attempt = uuid.uuid4().hex
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
-     .write.mode("append").partitionBy(MONTH, BUCKET, BATCH, ATTEMPT).parquet(path))
-    marker, fs = _fs(spark, f"{path}/_commits/{batch_id}-{attempt}")
-    fs.create(marker, False).close()
-
-
-def _committed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    commits = _commits(spark, path)
-    if not commits:
-        return spark.createDataFrame([], f"{schema}, {_VERSION_COLUMNS}")
-    rows = spark.read.schema(f"{schema}, {_VERSION_COLUMNS}").parquet(path)
-    return rows.where(F.col(ATTEMPT).isin([a for _, a in commits]))
-
-
-def _latest_per_unit(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy(*UNIT).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(latest, [*UNIT, BATCH], "left_semi")
-
-
-def _in_units(spark: SparkSession, rows: DataFrame, units: Sequence[tuple[dt.date, int]]) -> DataFrame:
-    """Rows of the given (month, bucket) units; the partition filters prune the scan first."""
-    months = sorted({m for m, _ in units})
-    buckets = sorted({b for _, b in units})
-    wanted = spark.createDataFrame(list(units), f"{MONTH} date, {BUCKET} int")
-    return (rows.where(F.col(MONTH).isin(months) & F.col(BUCKET).isin(buckets))
-            .join(F.broadcast(wanted), UNIT, "left_semi"))
-
-
-def _current_for(spark: SparkSession, tables: MaintainedTables,
-                 units: Sequence[tuple[dt.date, int]]) -> DataFrame:
-    rows = _in_units(spark, _committed_rows(spark, tables.current, QUOTE_SCHEMA), units)
-    return current_rates(rows.select(*RATE_KEYS, "rate", "updated_at"))
-
-
-def _shift_month(month: dt.date, delta: int) -> dt.date:
-    y, m = divmod(month.year * 12 + month.month - 1 + delta, 12)
-    return dt.date(y, m + 1, 1)
-
-
-def _with_neighbours(units: Sequence[tuple[dt.date, int]]) -> list[tuple[dt.date, int]]:
-    return sorted({(_shift_month(m, d), b) for m, b in units for d in (-1, 0, 1)})
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: MaintainedTables,
                 keep: Sequence[str] = ("daily",), run_ts: dt.datetime | str | None = None) -> None:
     """Apply one batch of quote rows to the maintained tables."""
-    batch = batch.select(*RATE_KEYS, "rate", "updated_at")
-    # The batch can always be recomputed from its source files, so a cache is
-    # enough to read it several times; losing it only costs a recomputation.
-    incoming = current_rates(batch).persist()
+    # A cache only saves reading the batch's files several times; they can be read again.
+    incoming = current_rates(batch.select(*RATE_KEYS, "rate", "updated_at")).persist()
     try:
-        _apply(spark, incoming, batch_id, tables, keep, run_ts)
+        month = F.trunc("date_val", "month")
+        incoming.withColumn(MONTH, month).write.mode("append").partitionBy(MONTH).parquet(tables.rates)
+        near = F.explode(F.array(*[F.trunc(F.date_add("date_val", n), "month") for n in (-REACH, 0, REACH)]))
+        # As many as the calendar has months, whatever the size of the batch.
+        months = [r["m"] for r in incoming.select(near.alias("m")).distinct().collect()]
+        if not months:
+            return
+        rates = spark.read.schema(f"{QUOTE_SCHEMA}, {MONTH} date").parquet(tables.rates)
+        rates = rates.where(F.col(MONTH).isin(months)).drop(MONTH)
+        if "daily" in keep:
+            _append(_changed_days(rates, incoming), tables.daily, batch_id)
+        if "weekly" in keep:
+            weeks = affected_weeks(incoming)
+            _append(recompute_weeks(rates, weeks, run_ts=run_ts, resolve_current=True), tables.weekly, batch_id)
     finally:
         incoming.unpersist()
 
 
-def _apply(spark: SparkSession, incoming: DataFrame, batch_id: int, tables: MaintainedTables,
-           keep: Sequence[str], run_ts: dt.datetime | str | None) -> None:
-    d, w = F.col("date_val"), week_start(F.col("date_val"))
-    incoming = incoming.withColumn(BUCKET, _bucket(tables.buckets))
-
-    def tag(use: str, month: Column) -> Column:
-        return F.struct(F.lit(use).alias("use"), month.alias("m"), F.col(BUCKET).alias("b"))
-
-    # Units touched by the batch, per use: at most months x buckets, whatever the data size.
-    tagged = incoming.select(F.explode(F.array(
-        tag("daily", _month(d)), tag("daily", _month(F.date_add(d, 1))),
-        tag("weekly", _month(w)), tag("weekly", _month(F.date_add(w, 7))))).alias("t"))
-    units: dict[str, list[tuple[dt.date, int]]] = {}
-    for row in tagged.select("t.use", "t.m", "t.b").distinct().collect():
-        units.setdefault(row["use"], []).append((row["m"], row["b"]))
-    if not units:
-        return
-    _append_version(spark, incoming.withColumn(MONTH, _month(d)), tables.current, batch_id)
-    if "daily" in keep:
-        target = sorted(units["daily"])
-        part = (daily_change(_current_for(spark, tables, _with_neighbours(target)))
-                .withColumns({MONTH: _month(F.col("date_val")), BUCKET: _bucket(tables.buckets)}))
-        _append_version(spark, _in_units(spark, part, target), tables.daily, batch_id)
-    if "weekly" in keep:
-        target = sorted(units["weekly"])
-        part = (weekly_comparison(_current_for(spark, tables, _with_neighbours(target)), SERIES_KEYS, run_ts)
-                .withColumns({MONTH: _month(F.col("curr_first_week_day")), BUCKET: _bucket(tables.buckets)}))
-        _append_version(spark, _in_units(spark, part, target), tables.weekly, batch_id)
+def _changed_days(rates: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The day-over-day changes that the incoming rates have a part in."""
+    def days(*shifts: int) -> DataFrame:
+        return incoming.select(*SERIES_KEYS, F.explode(F.array(
+            *[F.date_add("date_val", n) for n in shifts])).alias("date_val")).distinct()
+
+    needed = rates.join(days(-1, 0, 1), list(RATE_KEYS), "left_semi")
+    changes = daily_change(current_rates(needed))
+    return changes.join(days(0, 1), list(RATE_KEYS), "left_semi").select(*changes.columns)
+
+
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+
+def _newest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for every key."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != BATCH]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
+    return newest.select(*[F.col(f"row.{c}").alias(c) for c in columns])
 
 
 def maintain(spark: SparkSession, source: DataFrame, tables: MaintainedTables, checkpoint_path: str,
@@ -231,12 +125,10 @@ def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def read_daily(spark: SparkSession, tables: MaintainedTables) -> DataFrame:
-    """The maintained daily table: the newest committed version of every unit."""
-    return _latest_per_unit(_committed_rows(spark, tables.daily, DAILY_SCHEMA)).select(
-        *[c.split()[0] for c in DAILY_SCHEMA.split(", ")])
+    """The maintained day-over-day changes."""
+    return _newest(spark, tables.daily, RATE_KEYS)
 
 
 def read_weekly(spark: SparkSession, tables: MaintainedTables) -> DataFrame:
-    """The maintained weekly table: the newest committed version of every unit."""
-    return _latest_per_unit(_committed_rows(spark, tables.weekly, WEEKLY_SCHEMA)).select(
-        *[c.split()[0] for c in WEEKLY_SCHEMA.split(", ")])
+    """The maintained weekly comparison."""
+    return _newest(spark, tables.weekly, [*SERIES_KEYS, WEEK_KEY])

@@ -72,7 +72,8 @@ def load_landing(spark: SparkSession, base_dir: str, raw_path: str, checkpoint_p
             .select(filename.alias("filename"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
                     feed.alias("feed"), F.col("value").alias("data"), F.lit(run_id).alias("load_run"),
-                    payload_date_text(F.col("value")).alias("payload_date")))
+                    payload_date_text(F.col("value")).alias("payload_date"))
+            .where("feed <> ''"))  # files beside the feed folders belong to no feed
     query = (rows.writeStream.format("parquet")
              .option("path", raw_path).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())

@@ -108,7 +108,7 @@ ODD_INFOS = [
     (18, '{"dates": [" 2021-03-01", "2021-03-01"]}', "bad_date", [" 2021-03-01", "2021-03-01"]),
     (19, '{"dates": [20210304, "2021-03-01"]}', "bad_date", ["20210304", "2021-03-01"]),
     (20, '{"note": "x", "dates": ["2021-03-01", "2021-03-01"]}', None, ["2021-03-01", "2021-03-01"]),
-    (21, '{"dates": ["2021-03-01", null]}', "bad_date", ["2021-03-01", None]),
+    (21, '{"dates": ["2021-03-01", null]}', "bad_date", ["2021-03-01", "null"]),
     (22, '{\n  "dates": [\n    "2021-03-02"\n  ]\n}', None, ["2021-03-02"]),
 ]
 
@@ -154,6 +154,8 @@ def test_response_classification_is_strict(spark):
     # Made-up service replies.
     bodies = [(200, '{"success": true}', "Completed"), (200, '{\n "success": true\n}', "Completed"),
               (200, '{"success": "true"}', "Failed"), (200, '{"success": 1}', "Failed"),
+              (200, '{"success": true} <html>oops', "Failed"), (200, '{"success": true}, {}', "Failed"),
+              (200, '{"success": true, "a": 1, "a": 2}', "Completed"),
               (200, '{"success": false}', "Failed"), (200, "{}", "Failed"), (200, "[1]", "Failed"),
               (200, "<html>502</html>", "Failed"), (200, '{"success": tr', "Failed"),
               (500, '{"success": true}', "Failed"), (None, None, "Failed")]

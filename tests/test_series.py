@@ -156,3 +156,11 @@ def test_rounding_scale_is_a_parameter(spark, scale):
     q = quotes(spark, [("2025-01-01", 3.0e-5), ("2025-01-02", 3.1e-5)], pair="USDBTC")
     out = daily_change(current_rates(q), scale=scale).first()
     assert out.prc_change == round(3.33333333, scale)
+
+
+def test_means_of_very_small_rates(spark):
+    at = dt.datetime(2025, 1, 20)
+    rows = [("fx", "USDAAA", d("2025-01-06"), 1.0634567891e-5, at), ("fx", "USDAAA", d("2025-01-07"), 1.0634567893e-5, at),
+            ("fx", "USDBBB", d("2025-01-06"), 1.25e-9, at), ("fx", "USDBBB", d("2025-01-08"), 1.75e-9, at)]
+    means = {r.pair: r.avg_val for r in weekly_values(spark.createDataFrame(rows, QUOTE_SCHEMA)).collect()}
+    assert means == {"USDAAA": pytest.approx(1.0634567892e-5, rel=1e-12), "USDBBB": pytest.approx(1.5e-9, rel=1e-12)}

@@ -6,7 +6,14 @@ import random
 
 from fxseries.operators.current import current_rates
 from fxseries.operators.series import daily_change, weekly_comparison
-from fxseries.streaming.maintained import MaintainedTables, maintain, quote_stream, read_daily, read_weekly
+from fxseries.streaming.maintained import (
+    MaintainedTables,
+    apply_batch,
+    maintain,
+    quote_stream,
+    read_daily,
+    read_weekly,
+)
 from support import rows_of
 
 SCHEMA = "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz"
@@ -78,15 +85,22 @@ def test_restart_resumes_without_loss_or_double_counting(spark, scratch):
     assert rows_of(read_daily(spark, tables)) == expected
 
 
-def test_replayed_batch_writes_nothing_twice(spark, scratch):
-    from fxseries.streaming.maintained import apply_batch
-
+def test_replayed_batch_changes_nothing(spark, scratch):
     rows = history(seed=5, days=20)
     batch = spark.createDataFrame(rows, SCHEMA)
     tables = MaintainedTables(f"{scratch}/tables")
     apply_batch(spark, batch, 0, tables, ("daily",))
     apply_batch(spark, batch, 0, tables, ("daily",))
-    expected = rows_of(daily_change(current_rates(batch)))
-    assert rows_of(read_daily(spark, tables)) == expected
-    markers = [n for n in os.listdir(f"{scratch}/tables/daily_change/_commits") if not n.startswith(".")]
-    assert len(markers) == 1
+    assert rows_of(read_daily(spark, tables)) == rows_of(daily_change(current_rates(batch)))
+
+
+def test_one_corrected_rate_leaves_every_other_row(spark, scratch):
+    rows = [("fx", "USDMXN", dt.date(2025, 1, day), float(day), dt.datetime(2025, 2, 1)) for day in range(1, 25)]
+    correction = ("fx", "USDMXN", dt.date(2025, 1, 10), 99.0, dt.datetime(2025, 2, 2))
+    tables = MaintainedTables(f"{scratch}/tables")
+    apply_batch(spark, spark.createDataFrame(rows, SCHEMA), 0, tables, ("daily",))
+    before = {r.date_val: (r.prev_rate, r.rate) for r in read_daily(spark, tables).collect()}
+    apply_batch(spark, spark.createDataFrame([correction], SCHEMA), 1, tables, ("daily",))
+    after = {r.date_val: (r.prev_rate, r.rate) for r in read_daily(spark, tables).collect()}
+    assert len(before) == 23
+    assert after == before | {dt.date(2025, 1, 10): (9.0, 99.0), dt.date(2025, 1, 11): (99.0, 11.0)}
