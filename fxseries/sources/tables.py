@@ -48,6 +48,22 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that the cluster reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows stored at a path so far; none before the first write."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, schema: str, keys: list[str]) -> None:
+    """Append the rows whose keys the table at ``path`` does not hold, so a repeated step adds nothing."""
+    rows.join(read_stored(spark, path, schema).select(*keys), keys, "left_anti").write.mode("append").parquet(path)
+
+
 def as_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame as a temporary view and return the view."""
     df.createOrReplaceTempView(name)

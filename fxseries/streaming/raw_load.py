@@ -13,9 +13,10 @@ Each row also keeps the text of the document's top-level ``date``, so later
 steps can find the files of a date with a plain join instead of parsing every
 loaded document again.
 
-Spark's file scans skip zero-length files, so after the stream has caught up
-empty ``.json`` files are appended separately, keyed on name and modification
-time so that they too are loaded once.
+The file source skips empty files and names that start with ``_`` or ``.``, and
+it never takes a path again whose file was replaced. After the stream has caught
+up, such files are found by name and modification time and appended beside its
+output, so that they too are loaded once.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxseries.sources.landing import list_files, with_texts
+from fxseries.sources.tables import exists, read_stored
+
 RAW_SCHEMA = ("filename string, last_modified timestamp_ntz, feed string, data string, load_run string, "
               "payload_date string")
 _RELATIVE = r"((landing)/([^/]+)/[^/]+)$"
@@ -40,17 +44,6 @@ def payload_date_text(text: F.Column) -> F.Column:
     return F.try_variant_get(F.try_parse_json(text), "$.date", "string")
 
 
-def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The committed rows of the raw table."""
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def load_landing(spark: SparkSession, base_dir: str, raw_path: str, checkpoint_path: str,
                  prefix: str = "landing", max_files_per_trigger: int | None = None) -> str | None:
     """Load every new ``<base_dir>/<prefix>/<feed>/*.json`` file into the raw table.
@@ -60,7 +53,7 @@ def load_landing(spark: SparkSession, base_dir: str, raw_path: str, checkpoint_p
     nothing and raises nothing.
     """
     base_dir = base_dir.rstrip("/")
-    if not _exists(spark, f"{base_dir}/{prefix}"):
+    if not exists(spark, f"{base_dir}/{prefix}"):
         return None
     run_id = uuid.uuid4().hex
     reader = (spark.readStream.format("text").option("wholetext", "true")
@@ -78,32 +71,25 @@ def load_landing(spark: SparkSession, base_dir: str, raw_path: str, checkpoint_p
              .option("path", raw_path).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    _append_empty_files(spark, base_dir, raw_path, prefix, run_id)
+    _append_unseen_files(spark, base_dir, raw_path, prefix, run_id)
     return run_id
 
 
-def _append_empty_files(spark: SparkSession, base_dir: str, raw_path: str, prefix: str, run_id: str) -> None:
-    from fxseries.sources.landing import list_files
-
-    listed = list_files(spark, f"{base_dir}/{prefix}/*/*.json").where(F.col("length") == 0)
-    if listed.isEmpty():
+def _append_unseen_files(spark: SparkSession, base_dir: str, raw_path: str, prefix: str, run_id: str) -> None:
+    """Append the landed files that the stream does not take: empty, hidden by name, or replaced at their path."""
+    listed = list_files(spark, base_dir, prefix).where(F.col("filename").endswith(".json")).alias("l")
+    loaded = read_loaded(spark, raw_path).select("filename", "last_modified").alias("r")
+    # Some stores list times in whole seconds only.
+    same_time = ((F.col("l.last_modified") == F.col("r.last_modified"))
+                 | (F.col("l.last_modified") == F.date_trunc("second", "r.last_modified").cast("timestamp_ntz")))
+    unseen = listed.join(loaded, (F.col("l.filename") == F.col("r.filename")) & same_time, "left_anti").checkpoint()
+    if unseen.isEmpty():
         return
-    filename, feed = _relative(F.col("path"), prefix)
-    empty = listed.select(filename.alias("filename"),
-                          F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("last_modified"),
-                          feed.alias("feed"), F.lit("").alias("data"), F.lit(run_id).alias("load_run"),
-                          F.lit(None).cast("string").alias("payload_date"))
-    empty = empty.join(read_loaded(spark, raw_path), ["filename", "last_modified"], "left_anti")
-    empty = empty.checkpoint(eager=True)
-    if not empty.isEmpty():
-        # Appended beside the sink's files; readers that list the folder see both.
-        empty.select(*[c.split()[0] for c in RAW_SCHEMA.split(", ")]).write.mode("append").parquet(
-            f"{raw_path}_empty_files")
+    rows = with_texts(unseen, base_dir).withColumn("load_run", F.lit(run_id))
+    (rows.withColumn("payload_date", payload_date_text(F.col("data")))
+     .select(*[c.split()[0] for c in RAW_SCHEMA.split(", ")]).write.mode("append").parquet(f"{raw_path}_unseen"))
 
 
 def read_loaded(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Every loaded file: the stream's committed rows and the appended empty files."""
-    rows = read_raw(spark, raw_path) if _exists(spark, raw_path) else spark.createDataFrame([], RAW_SCHEMA)
-    if _exists(spark, f"{raw_path}_empty_files"):
-        rows = rows.unionByName(spark.read.schema(RAW_SCHEMA).parquet(f"{raw_path}_empty_files"))
-    return rows
+    """Every loaded file: the stream's committed rows and the files appended beside them."""
+    return read_stored(spark, raw_path, RAW_SCHEMA).unionByName(read_stored(spark, f"{raw_path}_unseen", RAW_SCHEMA))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxseries.operators.payloads import payload_rates, raw_quarantine
+from fxseries.plans import loading
 from fxseries.plans.loading import LoadTables, load_and_type
 from fxseries.streaming.raw_load import load_landing, read_loaded
 from support import d, rows_of
@@ -45,6 +46,22 @@ def test_raw_load_is_exactly_once(spark, scratch):
                    ("landing/fx/2025-01-07.json", dt.datetime(2025, 1, 8), "")]
 
 
+def test_files_that_the_stream_skips_are_loaded_once(spark, scratch):
+    base, raw, cp = f"{scratch}/in", f"{scratch}/raw", f"{scratch}/cp"
+    first, second = dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 9, 1, 2, 3, 456000)
+    put(base, "landing/stray.json", PAYLOAD, first)
+    put(base, "landing/fx/_x.json", PAYLOAD, first)
+    put(base, "landing/fx/2025-01-01.json", PAYLOAD, first)
+    load_landing(spark, base, raw, cp)
+    put(base, "landing/fx/2025-01-01.json", PRETTY, second)
+    load_landing(spark, base, raw, cp)
+    load_landing(spark, base, raw, cp)
+    assert rows_of(read_loaded(spark, raw).select("filename", "last_modified", "feed", "data", "payload_date")) == [
+        ("landing/fx/2025-01-01.json", first, "fx", PAYLOAD, "2025-01-01"),
+        ("landing/fx/2025-01-01.json", second, "fx", PRETTY, "2025-01-01"),
+        ("landing/fx/_x.json", first, "fx", PAYLOAD, "2025-01-01")]
+
+
 def test_empty_or_absent_landing_loads_nothing(spark, scratch):
     assert load_landing(spark, f"{scratch}/nothing", f"{scratch}/raw", f"{scratch}/cp") is None
     os.makedirs(f"{scratch}/empty/landing/fx")
@@ -102,9 +119,29 @@ def test_load_and_type_inserts_only_missing_rates_once(spark, scratch):
     put(base, "landing/fx/2025-01-01.json", PAYLOAD, dt.datetime(2025, 1, 2))
     held = spark.createDataFrame([("fx", "USDMXN", d("2025-01-01"), None, dt.datetime(2025, 1, 1))],
                                  "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz")
-    tables = LoadTables(f"{scratch}/raw", f"{scratch}/cp", f"{scratch}/q", f"{scratch}/ins")
+    tables = LoadTables(f"{scratch}/raw", f"{scratch}/cp", f"{scratch}/q", f"{scratch}/ins", f"{scratch}/typed")
     after = load_and_type(spark, base, held, tables)
     assert after.count() == 169
     assert after.where((F.col("pair") == "USDMXN")).first().rate is None
     assert after.where((F.col("pair") == "USDBTC")).first().rate == 1.06e-5
-    assert load_and_type(spark, base, after.checkpoint(), tables).count() == 169
+    assert load_and_type(spark, base, held, tables).count() == 169
+
+
+def test_load_and_type_takes_up_what_a_stopped_run_loaded(spark, scratch, monkeypatch):
+    base = f"{scratch}/in"
+    put(base, "landing/fx/2025-01-01.json", PAYLOAD, dt.datetime(2025, 1, 2))
+    put(base, "landing/fx/2025-01-02.json", "{}", dt.datetime(2025, 1, 3))
+    held = spark.createDataFrame([], loading.RATE_SCHEMA)
+    tables = LoadTables(f"{scratch}/raw", f"{scratch}/cp", f"{scratch}/q", f"{scratch}/ins", f"{scratch}/typed")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for step in ("append_missing", "missing_rates"):  # after the raw load, then after the quarantine
+        with monkeypatch.context() as patched:
+            patched.setattr(loading, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                load_and_type(spark, base, held, tables)
+    assert load_and_type(spark, base, held, tables).count() == 169
+    assert load_and_type(spark, base, held, tables).count() == 169
+    assert spark.read.parquet(tables.quarantine).count() == 1
