@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fxseries.functions.values import PAIR_COLUMNS
-from fxseries.operators import current, fetch, payloads, quality, ranges, requests, series, wide
+from fxseries.operators import audit, current, fetch, payloads, quality, ranges, requests, series, wide
 from fxseries.operators.incremental import WEEK_KEY, merge_by_key
 from fxseries.plans.analysis import AnalysisTables, analysis_run
 from fxseries.plans.extraction import RunOutputs, extraction_run, rerun_calls, runs_until_done
@@ -286,3 +286,9 @@ def rates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = payloads.upsert_rates(_current(spark, tables_dir), payloads.payload_rates(_raw(spark, tables_dir)))
     return t.write_and_read(spark, merged.select("feed", "pair", "date_val", "rate", "updated_at"),
                             work_dir(spark, "rates_upsert"))
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested date with the first step that it is missing on its way to the rate table."""
+    return audit.delivery_audit(_read(spark, tables_dir, t.RATE_REQUESTS), _read(spark, tables_dir, t.EXTRACT_LEDGER),
+                                _raw(spark, tables_dir), _quotes(spark, tables_dir))

@@ -24,10 +24,10 @@ LEDGER_KEYS = ("process_name", "extract_date")
 MISSING, UNPARSABLE, NO_DATES, BAD_DATE = "missing", "unparsable", "no_dates", "bad_date"
 
 
-def pending(requests: DataFrame, statuses: Sequence[str] = PENDING_STATUSES,
+def pending(requests: DataFrame, statuses: Sequence[str] | None = PENDING_STATUSES,
             process_name: str | None = None) -> DataFrame:
-    """Requests whose status is exactly one of ``statuses`` (case and spaces count)."""
-    cond = F.col("status").isin(*statuses)
+    """Requests whose status is exactly one of ``statuses`` (case and spaces count); None takes any status."""
+    cond = F.lit(True) if statuses is None else F.col("status").isin(*statuses)
     if process_name is not None:
         cond = cond & (F.col("process_name") == process_name)
     return requests.where(cond)
@@ -79,7 +79,7 @@ def invalid_requests(requests: DataFrame, statuses: Sequence[str] = PENDING_STAT
             .where(F.col("reason").isNotNull()))
 
 
-def request_dates(requests: DataFrame, statuses: Sequence[str] = PENDING_STATUSES) -> DataFrame:
+def request_dates(requests: DataFrame, statuses: Sequence[str] | None = PENDING_STATUSES) -> DataFrame:
     """One row per pending request and distinct valid date of its list.
 
     Invalid elements are skipped while the request's other dates still count.
