@@ -98,8 +98,9 @@ def linked_groups(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddin
     if width is None:
         return every.select(F.col("id").alias(row_id), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"))
-    index = MultiIndex(unit(bounded_sample(stored, "id", SAMPLE).select("vector").toPandas()["vector"], width),
-                       similarity)
+    sample = bounded_sample(stored, "id", SAMPLE).select("id", "vector").toPandas()
+    # Rows arrive in any order, and codebooks depend on it.
+    index = MultiIndex(unit(sample.sort_values("id")["vector"], width), similarity)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, sample: int = TEXTS_PER_LANGUAGE) -> Centroids:
     come back.
     """
     usable = labelled.where("lang is not null and text is not null")
-    chosen = bounded_sample(usable, "doc_id", sample, by="lang").select("lang", "text").checkpoint()
+    chosen = bounded_sample(usable, "doc_id", sample, by="lang").select("doc_id", "lang", "text").checkpoint()
 
     def document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, n = np.zeros(BUCKETS), 0
@@ -131,6 +131,7 @@ def fit(labelled: DataFrame, sample: int = TEXTS_PER_LANGUAGE) -> Centroids:
     weights = np.log((1 + n) / (1 + sum((np.array(p["documents"]) for p in parts), np.zeros(BUCKETS)))) + 0.1
 
     def centroids_of(texts: pd.DataFrame) -> pd.DataFrame:
+        texts = texts.sort_values(["doc_id", "text"])  # rows arrive in any order, and clusters depend on it
         counts = np.array([gram_counts(t) for t in texts["text"]], np.float32)
         vectors = unit(np.log1p(counts) * weights.astype(np.float32))
         centroids = cluster(vectors)

@@ -150,7 +150,8 @@ def fit(described: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[
     chosen = bounded_sample(labels.where("quality is not null").select("doc_id", "quality"), "doc_id", sample)
     passed = described.where(~base_failed(F.col("statistics.n_words"), F.col("statistics.n_repeat_words")))
     rows = (passed.join(chosen, "doc_id")
-            .select("quality", *[f"statistics.{s}" for s in SHARES]).toPandas())
+            .select("doc_id", "quality", *[f"statistics.{s}" for s in SHARES]).toPandas())
+    rows = rows.sort_values(["doc_id", "quality", *SHARES])  # rows arrive in any order, and trees depend on it
     good = rows.loc[rows.quality == 1, SHARES].to_numpy()
     if len(good) < 2:
         return None, 1.0

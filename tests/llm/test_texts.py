@@ -163,3 +163,15 @@ def test_near_duplicate_groups(rows):
     assert [found[i] for i in range(len(texts))] == [0, 1, 0, 0, 0, 0, 6, 7, 8, 9, 10, 11, 11]
     assert near_dedup.near_duplicate_groups(df.where("false")).count() == 0
     assert near_dedup.deduplicate(df).count() == 8
+
+
+def test_models_do_not_depend_on_the_order_of_rows(rows):
+    data = [(i, t, q) for i, t, q in labelled_texts()]
+    models = []
+    for ordered in (data, data[::-1]):
+        docs = rows([(i, t, f"kind {q}") for i, t, q in ordered], "doc_id long, text string, lang string").coalesce(1)
+        labels = rows([(i, q) for i, _, q in ordered], "doc_id long, quality int")
+        forest, limit = quality_rules.fit(quality_rules.with_statistics(docs), labels)
+        models.append((language_id.fit(docs).centroids, forest.split, limit))
+    for first, second in zip(*models, strict=True):
+        assert np.array_equal(first, second, equal_nan=True)
