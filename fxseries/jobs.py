@@ -15,7 +15,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fxseries.functions.values import PAIR_COLUMNS
-from fxseries.operators import audit, current, fetch, payloads, quality, ranges, requests, series, wide
+from fxseries.operators import (
+    audit,
+    current,
+    fetch,
+    payloads,
+    quality,
+    ranges,
+    requests,
+    restatements,
+    series,
+    wide,
+)
 from fxseries.operators.incremental import WEEK_KEY, merge_by_key
 from fxseries.plans.analysis import AnalysisTables, analysis_run
 from fxseries.plans.extraction import RunOutputs, extraction_run, rerun_calls, runs_until_done
@@ -68,6 +79,11 @@ def weekly_comparison(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     return series.weekly_comparison(_current(spark, tables_dir), run_ts=run_ts)
 
 
+def weekly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published weekly figures that later quotes have touched, as published and as they stand now."""
+    return restatements.weekly_restatements(_quotes(spark, tables_dir))
+
+
 def weekly_report(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """The rounded weekly report, exposed as the view ``weekly_report``."""
     report = series.weekly_report(weekly_comparison(spark, tables_dir, run_ts))
@@ -263,6 +279,11 @@ def invalid_range_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.invalid_range_requests(_read(spark, tables_dir, t.RANGE_REQUESTS))
 
 
+def requested_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate of every requested currency pair and day, crossed through USD where needed."""
+    return ranges.requested_rates(_read(spark, tables_dir, t.RANGE_REQUESTS), _current(spark, tables_dir))
+
+
 # Landed payloads --------------------------------------------------------------------------------
 
 def _raw(spark, tables_dir):

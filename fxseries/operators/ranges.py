@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxseries.functions.values import strip_padding
+from fxseries.functions.values import ordered_mean, strip_padding
 from fxseries.operators.fetch import fetch
 from fxseries.operators.requests import COMPLETED, FAILED, PENDING_STATUSES
 from fxseries.sources.service import Service
@@ -54,6 +54,29 @@ def invalid_range_requests(ranges: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def requested_rates(ranges: DataFrame, rates: DataFrame) -> DataFrame:
+    """How much target currency one unit of base currency buys, per valid request and day.
+
+    ``rates`` holds current USD rates (``pair``, ``date_val`` and ``rate``) of all
+    feeds; a currency's rate on a day is their mean, without values that are
+    NULL, not finite or not positive. The result is NULL when a currency has no
+    rate on that very day. USD is 1 on every day.
+    """
+    usable = rates.where((F.col("rate") > 0) & (F.col("rate") < float("inf")))
+    usd_rates = usable.groupBy("pair", "date_val").agg(ordered_mean(F.col("rate")).alias("_rate"))
+    days = request_ranges(normalized(ranges).where(_reason().isNull()))
+    for side in ("base", "target"):
+        code = F.col(f"{side}_currency")
+        found = usd_rates.select(F.col("pair").alias("_pair"), F.col("date_val").alias("extract_date"),
+                                 F.col("_rate").alias("_found"))
+        days = (days.withColumn("_pair", F.concat(F.lit("USD"), code))
+                .join(found, ["_pair", "extract_date"], "left")
+                .withColumn(f"_{side}", F.when(code == "USD", F.lit(1.0)).otherwise(F.col("_found")))
+                .drop("_pair", "_found"))
+    return days.select("request_id", "base_currency", "target_currency", "extract_date",
+                       (F.col("_target") / F.col("_base")).alias("rate"))
+
+
 def range_work_items(ranges: DataFrame, service: Service) -> DataFrame:
     """Per-day outcome of every pending, valid range request.
 
