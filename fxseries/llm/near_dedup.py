@@ -103,8 +103,12 @@ def sketches(text: str) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def signature(hashes: np.ndarray) -> bytes:
-    """The smallest hash of each of 256 bins, as one byte; 0 marks an empty bin."""
+def signature(text: str) -> bytes:
+    """The smallest hash of each of 256 bins, as one byte; 0 marks an empty bin.
+
+    Every occurrence of a shingle counts, as it does in the alignment.
+    """
+    hashes = mix(labelled(shingles(text)))
     least = np.full(BINS, np.iinfo(np.uint64).max)
     np.minimum.at(least, (hashes >> np.uint64(56)).astype(int), hashes << np.uint64(8))
     full = least < np.iinfo(np.uint64).max
@@ -193,7 +197,7 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
     @F.arrow_udf("binary")
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([signature(shingles(t)) for t in batch.to_pylist()], pa.binary())
+            yield pa.array([signature(t) for t in batch.to_pylist()], pa.binary())
 
     kept = firsts.select(F.col("first").alias("id"), "sketches").join(members.select("id").distinct(), "id", "left_semi")
     wanted = texts.join(kept, "id")

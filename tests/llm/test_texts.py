@@ -165,6 +165,20 @@ def test_near_duplicate_groups(rows):
     assert near_dedup.deduplicate(df).count() == 8
 
 
+def test_texts_that_repeat_one_line_are_grouped_as_by_all_comparisons(rows):
+    rng = random.Random(2)
+    line = words(rng, 7) + "\n"
+    texts = [line * 60 + words(rng, 200 if i < 30 else 40) for i in range(42)]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if near_dedup.similarity(texts[a], texts[b]) >= near_dedup.SIMILARITY:
+                expected = [min(expected[a], expected[b]) if x in (expected[a], expected[b]) else x for x in expected]
+    assert len(set(expected)) == 31
+    found = near_dedup.near_duplicate_groups(rows(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
+
+
 def test_models_do_not_depend_on_the_order_of_rows(rows):
     data = [(i, t, q) for i, t, q in labelled_texts()]
     models = []
