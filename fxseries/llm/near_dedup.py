@@ -262,9 +262,20 @@ def likely_pairs(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[pd
 
 
 def deduplicate(df: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one row of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicate_groups(df, row_id, text)
-    return df.join(groups.where(F.col(row_id) == F.col("class_id")).select(row_id), row_id, "left_semi")
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Ids may be null or repeated. A row without an id is kept when no row of its group has
+    one. Rows without words are no duplicates of each other, unless id and text are the same.
+    """
+    spark = prepare(df.sparkSession)
+    # The numbers stand for the rows from here on, so they are stored with them.
+    numbered = write_and_read(spark, df.withColumn("__row", F.monotonically_increasing_id()), work_dir(spark, "numbered"))
+    groups = near_duplicate_groups(numbered, "__row", text)
+    keys = numbered.select("__row", F.col(row_id).alias("id"), F.sha2(text, 256).alias("digest"))
+    first = F.min_by(F.struct("__row", "id", "digest"), F.struct(F.col("id").isNull(), "id", "__row"))
+    kept = (keys.join(groups, "__row").groupBy("class_id").agg(first.alias("first")).select("first.*")
+            .groupBy("id", "digest").agg(F.min("__row").alias("__row")))
+    return numbered.join(kept.select("__row"), "__row", "left_semi").select(*df.columns)
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

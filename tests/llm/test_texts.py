@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fxseries.llm import bpe, language_id, license_scan, near_dedup, packing, quality_classifier, quality_rules
 
 ODD_TEXTS = [None, "", " \n\t", "a", "don't STOP's 'll 42 ½", "aaaaaa aaaaa hahahaha", "é é ÅÉ ΑΣ İ", "x\x1cy\x85z",
@@ -179,6 +180,17 @@ def test_texts_that_repeat_one_line_are_grouped_as_by_all_comparisons(rows):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
 
 
+def test_distinct_documents_with_null_and_repeated_ids(rows):
+    rng = random.Random(6)
+    a, b, c, d, e = (words(rng, 60) for _ in range(5))
+    data = [(None, a, None), (None, a, "x"), (None, b, "x"), (7, b, None), (3, b, "x"), (5, c, "x"), (5, c, None), (5, d, "x"),
+            (None, e, "x"), (8, None, "x"), (8, None, "x"), (9, None, "x"), (None, "", "x"), (None, "", "x")]
+    docs = rows(data, "doc_id long, text string, source string")
+    found = corpus_pipeline.distinct_documents(docs.sparkSession, docs, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, found)) == Counter(
+        [(None, a), (3, b), (5, c), (5, d), (None, e), (8, None), (9, None), (None, "")])
+
+
 def test_models_do_not_depend_on_the_order_of_rows(rows):
     data = [(i, t, q) for i, t, q in labelled_texts()]
     models = []
