@@ -37,6 +37,7 @@ WORDINGS = [
             "hereby granted"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]
 COVERAGE = 0.8
 WORD = re.compile(r"\w+")

@@ -140,6 +140,15 @@ def test_license_notices_with_gaps_and_changes(rows):
     assert text[found[0]["start"]:found[0]["end"]] == "Licensed under the Apache License, Version 2.0"
 
 
+def licenses(text):
+    return [name for name, *_ in license_scan.Scanner(license_scan.WORDINGS).scan(text)]
+
+
+def test_reserved_rights_are_a_notice():
+    assert licenses("Some words. All rights reserved. More words.") == ["LicenseRef-All-Rights-Reserved"]
+    assert licenses("No rights reserved.") == []
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     rng = random.Random(0)
     for _ in range(150):
