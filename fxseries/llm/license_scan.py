@@ -3,6 +3,7 @@
 Words that are unique both to a stretch of text and to a wording are anchors. The
 longest run of anchors in the same order is kept, and the gaps between them are
 aligned in the same way. The share of the wording that is matched is its coverage.
+Words that tell licences apart, such as names and versions, must match exactly.
 """
 
 from __future__ import annotations
@@ -26,21 +27,48 @@ WORDINGS = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License "
-                         "as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                         "option) any later version"),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]
+for _short, _name, _version in [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
+                                ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"),
+                                ("AGPL", "Affero General", "3")]:
+    _id = f"{_short}-{float(_version)}"
+    _notice = f"This work is licensed under the GNU {_name} Public License, version {_version}"
+    WORDINGS += [
+        (_id, _notice),
+        (f"{_id}-or-later", f"{_notice} or later"),
+        (f"{_id}-or-later", f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License "
+                            f"as published by the Free Software Foundation, either version {_version} of the License, or "
+                            "(at your option) any later version"),
+    ]
+for _short, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _scope in [("3.0", "Unported"), ("4.0", "International")]:
+        _id = f"CC-{_short}-{_version}"
+        WORDINGS += [(_id, f"Licensed under CC {_short} {_version}"),
+                     (_id, f"Licensed under a Creative Commons {_name} {_version} {_scope} License")]
 COVERAGE = 0.8
-WORD = re.compile(r"\w+")
+#: Words that make another licence of a notice when they are added to it.
+QUALIFIERS = {"lesser", "library", "affero", "attribution", "nc", "noncommercial", "sa", "sharealike", "nd", "noderivatives"}
+#: Words, besides version numbers, without which a notice does not name its licence.
+NAMES = QUALIFIERS | {"apache", "mit", "gnu", "general", "public", "mozilla", "creative", "commons", "cc", "later"}
+#: A version number is one word, and so are the parts of a licence's name that are also written apart.
+WORD = re.compile(r"\bv?\d+(?:\.\d+)*\b|non[-\s]commercial|share[-\s]alike|no[-\s]deriv\w*|\w+")
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
+
+
+def plain(word: str) -> str:
+    """One spelling of a word: versions without a leading v and closing zeros, names written together."""
+    if version := word[-1].isdigit() and VERSION.fullmatch(word):
+        return version[1]
+    word = word if word.isalpha() else re.sub(r"[-\s]", "", word)
+    return "noderivatives" if word.startswith("noderiv") else word
 
 
 def align(text: list[str], wording: list[str]) -> list[tuple[int, int]]:
@@ -84,24 +112,45 @@ def _longest_rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept[::-1]
 
 
+def _tightened(text: list[str], matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words matched as near to the middle one as they occur, so that no other notice lies between."""
+    middle = len(matches) // 2
+    result = [matches[middle]]
+    for i, j in matches[middle + 1:]:
+        result.append((text.index(text[i], result[-1][0] + 1), j))
+    for i, j in matches[:middle][::-1]:
+        result.insert(0, (next(k for k in range(result[0][0] - 1, -1, -1) if text[k] == text[i]), j))
+    return result
+
+
+def _same_licence(text: list[str], wording: list[str], matches: list[tuple[int, int]]) -> bool:
+    """Whether all names and versions of the wording are matched and the text adds none that changes the licence."""
+    ours, theirs = {i for i, _ in matches}, {j for _, j in matches}
+    versioned = any(w[0].isdigit() for w in wording)
+    return (all(j in theirs for j, w in enumerate(wording) if w in NAMES or w[0].isdigit())
+            and not any(text[i] in QUALIFIERS or versioned and text[i][0].isdigit()
+                        for i in range(matches[0][0], matches[-1][0]) if i not in ours))
+
+
 class Scanner:
     """Finds the wordings in texts."""
 
     def __init__(self, wordings: list[tuple[str, str]], coverage: float = COVERAGE):
         self.coverage = coverage
         self.wordings = [(name, words, set(words))
-                         for name, wording in wordings if (words := WORD.findall(wording.lower()))]
+                         for name, wording in wordings if (words := [plain(w) for w in WORD.findall(wording.lower())])]
         self.known = set().union(*(kinds for _, _, kinds in self.wordings))
 
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Licence, first and last character and coverage of every notice, in text order."""
         lowered = (text or "").lower()
-        present = self.known.intersection(WORD.findall(lowered))
-        likely = [w for w in self.wordings if len(w[2] & present) >= self.coverage * len(w[2])]
+        present = self.known.intersection(map(plain, set(WORD.findall(lowered))))
+        likely = [w for w in self.wordings
+                  if w[2] & NAMES <= present and len(w[2] & present) >= self.coverage * len(w[2])]
         if not likely:
             return []
         spans = [m.span() for m in WORD.finditer(lowered)]
-        words = [lowered[a:b] for a, b in spans]
+        words = [plain(lowered[a:b]) for a, b in spans]
         places: dict[str, list[int]] = {}
         for i, word in enumerate(words):
             if word in present:
@@ -110,16 +159,22 @@ class Scanner:
         for name, wording, kinds in likely:
             # A notice holds the wording's rarest words; one of them may be missing, so several are tried.
             missing = len(wording) - int(self.coverage * len(wording)) + 1
-            starts = {i - wording.index(w) for w in sorted(kinds & present, key=lambda w: len(places[w]))[:missing]
-                      for i in places[w]}
+            rarest = sorted(kinds & present, key=lambda w: (len(places[w]), w))[:missing]
+            starts = {i - wording.index(w) for w in rarest for i in places[w]}
             slack, last = len(wording) // 4 + 1, -1
             for start in sorted(starts):
                 low = max(start - slack, last + 1, 0)
-                matches = align(words[low:start + len(wording) + slack], wording)
-                if matches and len(matches) >= self.coverage * len(wording):
+                near = words[low:start + len(wording) + slack]
+                matches = align(near, wording)
+                if not matches or len(matches) < self.coverage * len(wording):
+                    continue
+                matches = _tightened(near, matches)
+                if _same_licence(near, wording, matches):
                     first, last = low + matches[0][0], low + matches[-1][0]
                     found.append((name, spans[first][0], spans[last][1], len(matches) / len(wording)))
-        return sorted(found, key=lambda f: f[1:3])
+        # "Version 3 or later" starts with the notice of version 3 alone.
+        longer = {(name.removesuffix("-or-later"), start) for name, start, *_ in found if name.endswith("-or-later")}
+        return sorted((f for f in found if f[:2] not in longer), key=lambda f: f[1:3])
 
 
 def scan(df: DataFrame, row_id: str = "doc_id", text: str = "text",

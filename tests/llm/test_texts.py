@@ -149,6 +149,23 @@ def test_reserved_rights_are_a_notice():
     assert licenses("No rights reserved.") == []
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ["CC-BY-NC-4.0"]),
+    ("licensed under a Creative Commons Attribution-Non-Commercial-Share Alike 3.0 Unported License", ["CC-BY-NC-SA-3.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", ["CC-BY-ND-4.0"]),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-SA 4.0. Licensed under CC BY 3.0. See 3.0.", ["CC-BY-SA-4.0", "CC-BY-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.0 or any later version", ["GPL-3.0-or-later"]),
+    ("This work is licensed under the GNU Lesser General Public License v2.1", ["LGPL-2.1"]),
+    ("Licensed under the Apache License, Version 1.1", []),
+    ("Licensed under the Apache License, Version 2", ["Apache-2.0"]),
+    ("Released under the BSD License", []),
+])
+def test_notices_of_similar_licenses_are_told_apart(text, expected):
+    assert licenses(f"Some words. {text}. More words.") == expected
+
+
 def test_alignment_equals_the_longest_common_subsequence():
     rng = random.Random(0)
     for _ in range(150):
