@@ -146,7 +146,7 @@ class Scanner:
         lowered = (text or "").lower()
         present = self.known.intersection(map(plain, set(WORD.findall(lowered))))
         likely = [w for w in self.wordings
-                  if w[2] & NAMES <= present and len(w[2] & present) >= self.coverage * len(w[2])]
+                  if w[2] & NAMES <= present and sum(word in present for word in w[1]) >= self.coverage * len(w[1])]
         if not likely:
             return []
         spans = [m.span() for m in WORD.finditer(lowered)]

@@ -161,6 +161,8 @@ def test_reserved_rights_are_a_notice():
     ("Licensed under the Apache License, Version 1.1", []),
     ("Licensed under the Apache License, Version 2", ["Apache-2.0"]),
     ("Released under the BSD License", []),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License, either version 3 of the "
+     "License, or (at your option) any later version", ["GPL-3.0-or-later"]),
 ])
 def test_notices_of_similar_licenses_are_told_apart(text, expected):
     assert licenses(f"Some words. {text}. More words.") == expected
