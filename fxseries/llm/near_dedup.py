@@ -25,7 +25,8 @@ from fxseries.sources.tables import write_and_read
 
 WORDS = 5
 SIMILARITY = 0.8
-#: A text pair at the similarity limit shares none of the sketches with a chance of 0.0002.
+#: A pair of long texts at the similarity limit shares none of the sketches with a chance of 0.0002,
+#: one of 10 shingles in all with 0.0015. Pairs of four and five shingles are always found.
 SKETCHES = 16
 SAMPLED = 4
 #: Bins of the short signature, and the estimate from which pairs between groups are verified:
@@ -84,7 +85,11 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketches(text: str) -> np.ndarray:
-    """The order-MinHash sketches of a text, as one number each; none for a text without words."""
+    """The order-MinHash sketches of a text, as one number each; none for a text without words.
+
+    A text with one shingle more than a sketch samples also gets the first sketch of
+    every text that lacks one of its shingles.
+    """
     sequence = labelled(shingles(text))
     n, found = len(sequence), []
     if not n:
@@ -100,6 +105,14 @@ def sketches(text: str) -> np.ndarray:
         for column in places.T:
             key = mix(key * _STEP + sequence[column])
         found.append(key)
+    if n == SAMPLED + 1:
+        hashes, left_out = shingles(text), []
+        for k in range(n):
+            key = _SEEDS[:1]
+            for value in labelled(np.delete(hashes, k)):
+                key = mix(key * _STEP + value)
+            left_out.append(key)
+        found.append(np.setdiff1d(left_out, np.concatenate(found)))
     return np.concatenate(found).view(np.int64)
 
 
@@ -199,7 +212,8 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
         for batch in batches:
             yield pa.array([signature(t) for t in batch.to_pylist()], pa.binary())
 
-    kept = firsts.select(F.col("first").alias("id"), "sketches").join(members.select("id").distinct(), "id", "left_semi")
+    by_seed = F.slice("sketches", 1, SKETCHES).alias("sketches")
+    kept = firsts.select(F.col("first").alias("id"), by_seed).join(members.select("id").distinct(), "id", "left_semi")
     wanted = texts.join(kept, "id")
     candidates = write_and_read(spark, wanted.withColumn("signature", signed("text")), work_dir(spark, "candidates"))
 
@@ -255,8 +269,8 @@ def likely_pairs(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[pd
         theirs = right_bins[places]
         agreeing = ((theirs == left_bins[i]) & (theirs > 0)).sum(1)
         places = places[agreeing >= ESTIMATE * ((theirs > 0) | (left_bins[i] > 0)).sum(1)]
-        shared = (right_keys[places] == left_keys[i]).argmax(1)
-        found = ids[places[left_keys[i][shared] == key]]
+        same = right_keys[places] == left_keys[i]
+        found = ids[places[(left_keys[i][same.argmax(1)] == key) | ~same.any(1)]]
         if len(found):
             yield pd.DataFrame({"a": np.minimum(found, row_id), "b": np.maximum(found, row_id)})
 

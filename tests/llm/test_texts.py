@@ -208,6 +208,14 @@ def test_texts_that_repeat_one_line_are_grouped_as_by_all_comparisons(rows):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
 
 
+def test_short_texts_with_one_more_word_are_grouped(rows):
+    rng = random.Random(8)
+    short = [words(rng, 8) for _ in range(300)]
+    texts = [*short, *[f"{t} more" if i % 2 else f"more {t}" for i, t in enumerate(short)]]
+    found = near_dedup.near_duplicate_groups(rows(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i % 300 for i in range(600)}
+
+
 def test_distinct_documents_with_null_and_repeated_ids(rows):
     rng = random.Random(6)
     a, b, c, d, e = (words(rng, 60) for _ in range(5))
