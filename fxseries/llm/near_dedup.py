@@ -173,9 +173,8 @@ def _shingles(text: str) -> np.ndarray:
     return shingles(text)
 
 
-def similarity(a: str, b: str) -> float:
-    """Aligned shingles as a share of all shingles of both texts; 0 when it is surely below the limit."""
-    x, y = _shingles(a), _shingles(b)
+def similarity(x: np.ndarray, y: np.ndarray) -> float:
+    """Aligned shingles as a share of all shingles of two texts; 0 when it is surely below the limit."""
     n = len(x) + len(y)
     if not n or min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
         return 0.0
@@ -222,14 +221,13 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
     checked = verified(to_pivot, candidates).checkpoint()
     links = checked.where("linked")
     groups = connected_components(links)
-    # What is left are pairs of one bucket between groups; a short signature tells which may be linked.
-    between = (members.select("key", "id").join(candidates.select("id", "signature", "sketches"), "id")
-               .join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = between.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    likely = compare_in_blocks(between.join(mixed.where("low < high").select("key"), "key"), "key", "id",
-                               likely_pairs, "a long, b long").distinct()
-    more = verified(likely.join(checked.select("a", "b"), ["a", "b"], "left_anti"), candidates).where("linked")
-    classes = connected_components(links.select("a", "b").union(more.select("a", "b")))
+    # What is left are links of one bucket between groups.
+    grouped = (members.select("key", "id").join(groups, "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    between = grouped.join(mixed.where("low < high").select("key"), "key").join(candidates, "id")
+    more = compare_in_blocks(between, "key", "id", joining_links, "a long, b long")
+    classes = connected_components(links.select("a", "b").union(more))
 
     found = (firsts.select("digest", "first").join(classes, F.col("first") == F.col("id"), "left")
              .select("digest", F.coalesce("component", "first").alias("class_id")))
@@ -242,37 +240,61 @@ def verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``linked`` to pairs of ids (a and b) by aligning their texts."""
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similarity(x, y) >= SIMILARITY for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)])
+        return pa.array([similarity(_shingles(x), _shingles(y)) >= SIMILARITY
+                         for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)])
 
     return (pairs.join(candidates.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(candidates.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", linked("text_a", "text_b").alias("linked")))
 
 
-def likely_pairs(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
-    """Pairs of different groups whose signatures agree as often as linked texts' do.
+def joining_links(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
+    """Links between the groups of one block, or of two, by aligning the texts where they lie.
 
-    A pair that shares several sketches is given in the bucket of the first one only.
+    A pair is aligned only when its signatures agree as often as linked texts' do and its groups
+    are not joined yet, so there are fewer links than texts. A pair that shares several
+    sketches is taken up in the bucket of the first one only.
     """
     def bins(part: pd.DataFrame) -> np.ndarray:
         return np.frombuffer(b"".join(part["signature"]), np.uint8).reshape(-1, BINS)
 
     right = rows if others is None else others
     left_bins, right_bins = bins(rows), bins(right)
-    ids, groups = right["id"].to_numpy(), right["component"].to_numpy()
     left_keys, right_keys, key = np.stack(rows["sketches"]), np.stack(right["sketches"]), rows["key"].iat[0]
-    for i, (row_id, group) in enumerate(zip(rows["id"], rows["component"], strict=True)):
+    # The group that each of the right rows belongs to after the links found so far.
+    joined, left_groups = right["component"].to_numpy(copy=True), rows["component"].to_numpy(copy=True)
+    ids, texts = right["id"].to_numpy(), right["text"].to_numpy()
+    sequences: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def sequence(row_id: int, text: str) -> tuple[np.ndarray, np.ndarray]:
+        if row_id not in sequences:
+            hashes = shingles(text)
+            sequences[row_id] = hashes, np.sort(labelled(hashes))
+        return sequences[row_id]
+
+    found = []
+    for i, (row_id, text) in enumerate(zip(rows["id"], rows["text"], strict=True)):
         start = i + 1 if others is None else 0
-        places = start + np.flatnonzero(groups[start:] != group)
+        places = start + np.flatnonzero(joined[start:] != left_groups[i])
         if not len(places):
             continue
         theirs = right_bins[places]
         agreeing = ((theirs == left_bins[i]) & (theirs > 0)).sum(1)
         places = places[agreeing >= ESTIMATE * ((theirs > 0) | (left_bins[i] > 0)).sum(1)]
         same = right_keys[places] == left_keys[i]
-        found = ids[places[(left_keys[i][same.argmax(1)] == key) | ~same.any(1)]]
-        if len(found):
-            yield pd.DataFrame({"a": np.minimum(found, row_id), "b": np.maximum(found, row_id)})
+        for j in places[(left_keys[i][same.argmax(1)] == key) | ~same.any(1)]:
+            if joined[j] == left_groups[i]:
+                continue
+            (x, every_x), (y, every_y) = sequence(row_id, text), sequence(ids[j], texts[j])
+            # No alignment pairs up more shingles than both texts hold.
+            most = len(np.intersect1d(every_x, every_y, assume_unique=True))
+            if most >= SIMILARITY * (len(x) + len(y) - most) and similarity(x, y) >= SIMILARITY:
+                found.append((min(row_id, ids[j]), max(row_id, ids[j])))
+                old, new = joined[j], left_groups[i]
+                joined[joined == old] = new
+                left_groups[left_groups == old] = new
+    if found:
+        yield pd.DataFrame(found, columns=["a", "b"])
 
 
 def deduplicate(df: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,7 +9,16 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fxseries.llm import bpe, language_id, license_scan, near_dedup, packing, quality_classifier, quality_rules
+from fxseries.llm import (
+    bpe,
+    language_id,
+    license_scan,
+    links,
+    near_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+)
 
 ODD_TEXTS = [None, "", " \n\t", "a", "don't STOP's 'll 42 ½", "aaaaaa aaaaa hahahaha", "é é ÅÉ ΑΣ İ", "x\x1cy\x85z",
              "a<|endoftext|>b <|startoftext|>", "<|ENDOFTEXT|>", "日本語 한국어 👍🏽", "word " * 5000, "x" * 3000]
@@ -194,20 +203,46 @@ def test_near_duplicate_groups(rows):
     assert near_dedup.deduplicate(df).count() == 8
 
 
+def groups_by_all_comparisons(texts):
+    """The smallest number that links lead to, from aligning every two texts."""
+    expected, sequences = list(range(len(texts))), [near_dedup.shingles(t) for t in texts]
+    for b in range(len(texts)):
+        for a in range(b):
+            if near_dedup.similarity(sequences[a], sequences[b]) >= near_dedup.SIMILARITY:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    return expected
+
+
 def test_texts_that_repeat_one_line_are_grouped_as_by_all_comparisons(rows):
     rng = random.Random(2)
     line = words(rng, 7) + "\n"
     texts = [line * 60 + words(rng, 200 if i < 30 else 40) for i in range(42)]
-    expected = list(range(len(texts)))
-    for b in range(len(texts)):
-        for a in range(b):
-            if near_dedup.similarity(texts[a], texts[b]) >= near_dedup.SIMILARITY:
-                expected = [min(expected[a], expected[b]) if x in (expected[a], expected[b]) else x for x in expected]
+    expected = groups_by_all_comparisons(texts)
     assert len(set(expected)) == 31
     found = near_dedup.near_duplicate_groups(rows(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize("block_rows", [1000, 30])
+def test_a_large_group_that_mostly_does_not_link_to_its_first_text(rows, monkeypatch, block_rows):
+    monkeypatch.setattr(links, "BLOCK_ROWS", block_rows)
+    rng = random.Random(5)
+    base = words(rng, 300).split()
+
+    def changed(text, places):
+        return [words(rng, 1) if i in places else word for i, word in enumerate(text)]
+
+    texts = [" ".join(base)]
+    for _ in range(25):  # families at the limit of likeness to the base and each other
+        head = changed(base, set(rng.sample(range(0, 300, 6), rng.randint(5, 9))))
+        texts += [" ".join(changed(head, {rng.randrange(300)})) for _ in range(5)]
+    expected = groups_by_all_comparisons(texts)
+    assert 5 < len(set(expected)) < 30 and expected.count(0) < 100
+    found = near_dedup.near_duplicate_groups(rows(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
+
+
 def test_short_texts_with_one_more_word_are_grouped(rows):
     rng = random.Random(8)
     short = [words(rng, 8) for _ in range(300)]
