@@ -220,11 +220,10 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
     to_pivot = members.where("pivot <> id").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     checked = verified(to_pivot, candidates).checkpoint()
     links = checked.where("linked")
-    groups = connected_components(links)
-    # What is left are links of one bucket between groups.
-    grouped = (members.select("key", "id").join(groups, "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("with"))
+    # What is left are links of one bucket between texts that are grouped with different first ones.
+    grouped = members.select("key", "id").join(groups, "id", "left").withColumn("with", F.coalesce("with", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("with").alias("low"), F.max("with").alias("high"))
     between = grouped.join(mixed.where("low < high").select("key"), "key").join(candidates, "id")
     more = compare_in_blocks(between, "key", "id", joining_links, "a long, b long")
     classes = connected_components(links.select("a", "b").union(more))
@@ -262,7 +261,7 @@ def joining_links(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[p
     left_bins, right_bins = bins(rows), bins(right)
     left_keys, right_keys, key = np.stack(rows["sketches"]), np.stack(right["sketches"]), rows["key"].iat[0]
     # The group that each of the right rows belongs to after the links found so far.
-    joined, left_groups = right["component"].to_numpy(copy=True), rows["component"].to_numpy(copy=True)
+    joined, left_groups = right["with"].to_numpy(copy=True), rows["with"].to_numpy(copy=True)
     ids, texts = right["id"].to_numpy(), right["text"].to_numpy()
     sequences: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
