@@ -4,7 +4,7 @@ from fxseries.functions.values import (
     PAIR_COLUMNS,
     PAIRS,
     diff_values,
-    ordered_mean,
+    stable_mean,
     iso_date_label,
     percent_change,
     percent_diff_values,
@@ -14,6 +14,6 @@ from fxseries.functions.values import (
 )
 
 __all__ = [
-    "PAIRS", "PAIR_COLUMNS", "diff_values", "ordered_mean", "iso_date_label",
+    "PAIRS", "PAIR_COLUMNS", "diff_values", "stable_mean", "iso_date_label",
     "percent_change", "percent_diff_values", "round_half_up", "slope_label", "week_start",
 ]

@@ -49,9 +49,13 @@ def percent_change(prev: Column, curr: Column) -> Column:
     return F.when(prev != 0, (curr - prev) / prev * 100)
 
 
-def round_half_up(col: Column, scale: int = 2) -> Column:
-    """Round to ``scale`` decimals with halves away from zero."""
-    return F.round(col, scale)
+def round_half_up(col: Column, scale: int = 2, error: Column | None = None) -> Column:
+    """Round to ``scale`` decimals with halves away from zero.
+
+    ``error`` is how far the value may be off by earlier arithmetic; a value that
+    lies no further below a half counts as the half.
+    """
+    return F.round(col if error is None else col + F.signum(col) * error, scale)
 
 
 def week_start(date_col: Column) -> Column:
@@ -66,15 +70,20 @@ def slope_label(diff_last: Column) -> Column:
             .otherwise(F.lit(SAME)))
 
 
-def ordered_mean(col: Column) -> Column:
-    """Arithmetic mean of the few non-NULL values of a group, NULL when there are none.
+#: Relative error that a mean of exact sums, or a difference of two, may have.
+MEAN_ERROR = 2.0 ** -50
+
+
+def stable_mean(col: Column) -> Column:
+    """Arithmetic mean of the non-NULL values of a group, NULL when there are none.
 
-    The values are added in ascending order, so the result does not depend on
-    the order in which partitions are combined. A group is one series' week.
+    Every value is summed in two parts, its leading 24 bits and the rest. Sums of such parts
+    are exact for values of like size, so the mean does not depend on how rows are
+    spread or in which order partial sums are combined.
     """
-    values = F.array_sort(F.collect_list(col.cast("double")))
-    total = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-    return F.when(F.size(values) > 0, total / F.size(values))
+    value = col.cast("double")
+    lead = F.when(F.abs(value) < 1e30, value.cast("float").cast("double")).otherwise(F.when(value.isNotNull(), 0.0))
+    return F.try_divide(F.sum(lead) + F.sum(value - lead), F.count(value))
 
 
 def text_array(values) -> Column:

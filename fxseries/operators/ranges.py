@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxseries.functions.values import ordered_mean, strip_padding
+from fxseries.functions.values import stable_mean, strip_padding
 from fxseries.operators.fetch import fetch
 from fxseries.operators.requests import COMPLETED, FAILED, PENDING_STATUSES
 from fxseries.sources.service import Service
@@ -63,7 +63,7 @@ def requested_rates(ranges: DataFrame, rates: DataFrame) -> DataFrame:
     rate on that very day. USD is 1 on every day.
     """
     usable = rates.where((F.col("rate") > 0) & (F.col("rate") < float("inf")))
-    usd_rates = usable.groupBy("pair", "date_val").agg(ordered_mean(F.col("rate")).alias("_rate"))
+    usd_rates = usable.groupBy("pair", "date_val").agg(stable_mean(F.col("rate")).alias("_rate"))
     days = request_ranges(normalized(ranges).where(_reason().isNull()))
     for side in ("base", "target"):
         code = F.col(f"{side}_currency")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxseries.functions.values import ordered_mean, week_start
+from fxseries.functions.values import stable_mean, week_start
 from fxseries.operators.current import SERIES_KEYS
 
 # A week's figures are published at midnight so many days after its Monday.
@@ -35,11 +35,11 @@ def weekly_restatements(quotes: DataFrame, keys: Sequence[str] = SERIES_KEYS) ->
             .groupBy(*keys, "first_week_day")
             .agg(F.max_by("_published.v", published_date).alias("published_last_val"),
                  F.max("_published.v").alias("published_max_val"),
-                 ordered_mean(F.col("_published.v")).alias("published_avg_val"),
+                 stable_mean(F.col("_published.v")).alias("published_avg_val"),
                  F.count("_published").alias("published_n_days"),
                  F.max_by("_present.v", "date_val").alias("last_val"),
                  F.max("_present.v").alias("max_val"),
-                 ordered_mean(F.col("_present.v")).alias("avg_val"),
+                 stable_mean(F.col("_present.v")).alias("avg_val"),
                  F.count(F.lit(1)).alias("n_days"),
                  F.sum("_late").alias("n_late"))
             .where(F.col("n_late") > 0))

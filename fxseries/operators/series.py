@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxseries.functions.values import (
-    ordered_mean,
+    MEAN_ERROR,
     iso_date_label,
     percent_change,
     percent_diff_values,
     round_half_up,
     slope_label,
+    stable_mean,
     week_start,
 )
 from fxseries.operators.current import SERIES_KEYS
@@ -94,7 +95,7 @@ def weekly_values(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
             .groupBy(*keys, "first_week_day")
             .agg(F.max_by("rate", "date_val").alias("last_val"),
                  F.max("rate").alias("max_val"),
-                 ordered_mean(F.col("rate")).alias("avg_val"),
+                 stable_mean(F.col("rate")).alias("avg_val"),
                  F.count(F.lit(1)).alias("n_days"),
                  F.max("updated_at").alias("max_updated_at")))
 
@@ -143,11 +144,17 @@ def weekly_report(comparison: DataFrame, keys: Sequence[str] = SERIES_KEYS, scal
                   measures: Sequence[str] = MEASURES) -> DataFrame:
     """Presentation of a weekly comparison.
 
-    The measures are rounded only here, after all arithmetic; audit times are
-    dropped and the rows are ordered oldest week first within each series.
+    The measures are rounded only here, after all arithmetic; means are rounded with
+    regard to their small error, so that an exact half is always rounded up. Audit times are
+    dropped and the rows are ordered oldest week first within each series, which must lie in one
+    partition, as it does after a comparison.
     """
-    cols = measure_columns(measures)
+    curr, prev = F.abs("curr_avg_val"), F.abs("prev_avg_val")
+    errors = {"curr_avg_val": curr * MEAN_ERROR, "prev_avg_val": prev * MEAN_ERROR,
+              "diff_avg_val": (curr + prev) * MEAN_ERROR,
+              "percentage_diff_avg_val": F.try_divide(100 * (curr + prev) * MEAN_ERROR, prev)}
     return (comparison
             .select(*keys, "week_comparison_text", "prev_first_week_day", "curr_first_week_day",
-                    *[round_half_up(F.col(c), scale).alias(c) for c in cols], "slope")
-            .orderBy(*keys, "prev_first_week_day"))
+                    *[round_half_up(F.col(c), scale, errors.get(c)).alias(c) for c in measure_columns(measures)],
+                    "slope")
+            .sortWithinPartitions(*keys, "prev_first_week_day"))

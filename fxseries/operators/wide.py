@@ -18,7 +18,7 @@ from fxseries.functions.values import (
     PAIR_COLUMNS,
     PAIRS,
     double_array,
-    ordered_mean,
+    stable_mean,
     percent_change,
     quoted,
     round_half_up,
@@ -122,7 +122,7 @@ def wide_weekly_values(long: DataFrame, keys: Sequence[str]) -> DataFrame:
             .groupBy(*keys, "first_week_day")
             .agg(_last_by_row_order().alias("last_val"),
                  F.max("rate").alias("max_val"),
-                 ordered_mean(F.col("rate")).alias("avg_val"),
+                 stable_mean(F.col("rate")).alias("avg_val"),
                  F.max("updated_at").alias("max_updated_at")))
 
 

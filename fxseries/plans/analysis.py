@@ -51,6 +51,6 @@ def analysis_run(spark: SparkSession, rates_wide: DataFrame, tables: AnalysisTab
     if stored_weekly is not None:
         weekly_rows = merge_by_key(stored_weekly, weekly_rows, ["feed", WEEK_KEY])
     weekly = write_and_read(spark, weekly_rows, tables.path("weekly_comparison"))
-    report = as_view(weekly_report(weekly, ["feed"]), "weekly_report")
+    report = as_view(weekly_report(weekly.repartition("feed"), ["feed"]), "weekly_report")
     tests = write_and_read(spark, source_tests(stg, weekly), tables.path("source_tests"))
     return AnalysisResult(stg, daily, weekly, report, tests)

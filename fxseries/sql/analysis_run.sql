@@ -8,6 +8,9 @@ WITH mxn AS (SELECT id, feed, date_val, updated_at, usdmxn AS rate FROM rates_wi
            max(CASE WHEN rn = 1 THEN rate END) AS last_val,
            max(rate) AS max_val,
            avg(rate) AS avg_val,
+           -- The exact sum in units of 1e-12, so that halves of means are found exactly.
+           sum((rate::VARCHAR::DECIMAL(22,12) * 1000000000000::DECIMAL(13,0))::HUGEINT)::HUGEINT AS units,
+           count(rate)::HUGEINT AS n,
            max(updated_at) AS max_updated_at
     FROM ww_rows GROUP BY feed, first_week_day
 ), cmp AS (
@@ -23,6 +26,7 @@ SELECT c.feed,
        p.max_val AS prev_max_val,
        p.max_val - c.max_val AS diff_max_val,
        CASE WHEN p.max_val <> 0 THEN (p.max_val - c.max_val) / p.max_val * 100 END AS percentage_diff_max_val,
+       c.units AS cu, c.n AS cn, p.units AS pu, p.n AS pn,
        c.avg_val AS curr_avg_val,
        p.avg_val AS prev_avg_val,
        p.avg_val - c.avg_val AS diff_avg_val,
@@ -41,10 +45,10 @@ SELECT feed, week_comparison_text, prev_first_week_day, curr_first_week_day,
        round((prev_max_val)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS prev_max_val,
        round((diff_max_val)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS diff_max_val,
        round((percentage_diff_max_val)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS percentage_diff_max_val,
-       round((curr_avg_val)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS curr_avg_val,
-       round((prev_avg_val)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS prev_avg_val,
-       round((diff_avg_val)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS diff_avg_val,
-       round((percentage_diff_avg_val)::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS percentage_diff_avg_val,
+       (sign(cu) * ((200 * abs(cu) + abs((1000000000000::HUGEINT * cn))) // (2 * abs((1000000000000::HUGEINT * cn)))) / 100.0)::DOUBLE AS curr_avg_val,
+       (sign(pu) * ((200 * abs(pu) + abs((1000000000000::HUGEINT * pn))) // (2 * abs((1000000000000::HUGEINT * pn)))) / 100.0)::DOUBLE AS prev_avg_val,
+       (sign((pu * cn - cu * pn)) * ((200 * abs((pu * cn - cu * pn)) + abs((1000000000000::HUGEINT * cn * pn))) // (2 * abs((1000000000000::HUGEINT * cn * pn)))) / 100.0)::DOUBLE AS diff_avg_val,
+       (sign((100 * (pu * cn - cu * pn))) * ((200 * abs((100 * (pu * cn - cu * pn))) + abs((pu * cn))) // (2 * abs((pu * cn)))) / 100.0)::DOUBLE AS percentage_diff_avg_val,
        slope
 FROM cmp
 ORDER BY feed, prev_first_week_day

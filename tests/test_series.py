@@ -1,10 +1,12 @@
 """Day-over-day and week-over-week analysis on a small hand-made USDMXN series."""
 
 import datetime as dt
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from fxseries.functions.values import stable_mean
 from fxseries.operators.current import current_rates
 from fxseries.operators.incremental import refresh_weekly
 from fxseries.operators.series import (
@@ -14,7 +16,7 @@ from fxseries.operators.series import (
     weekly_report,
     weekly_values,
 )
-from support import d, rows_of
+from support import d, rows_of, ts
 
 QUOTE_SCHEMA = "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz"
 RUN_TS = dt.datetime(2025, 2, 13)
@@ -164,3 +166,28 @@ def test_means_of_very_small_rates(spark):
             ("fx", "USDBBB", d("2025-01-06"), 1.25e-9, at), ("fx", "USDBBB", d("2025-01-08"), 1.75e-9, at)]
     means = {r.pair: r.avg_val for r in weekly_values(spark.createDataFrame(rows, QUOTE_SCHEMA)).collect()}
     assert means == {"USDAAA": pytest.approx(1.0634567892e-5, rel=1e-12), "USDBBB": pytest.approx(1.5e-9, rel=1e-12)}
+
+
+@pytest.mark.parametrize(("last_week", "this_week", "rounded"), [
+    # Means of 22837.25 and 22831.725, and of 441.07 and 436.725: exact halves between them.
+    ([22837.25], [22831.7, 22831.75], 5.53),
+    ([441.0, 441.1, 441.11], [436.7, 436.75], 4.35),
+    ([0.3, 0.1, 0.2, 0.005], [0.15125], 0.0),
+])
+def test_exact_halves_of_means_are_rounded_up(spark, last_week, this_week, rounded):
+    days = [(d("2025-01-06") + dt.timedelta(days=i), rate) for i, rate in enumerate(last_week)]
+    days += [(d("2025-01-13") + dt.timedelta(days=i), rate) for i, rate in enumerate(this_week)]
+    rates = spark.createDataFrame([("fx", "USDPLN", day, rate, ts("2025-01-20")) for day, rate in days],
+                                  "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz")
+    [row] = weekly_report(weekly_comparison(rates, run_ts=RUN_TS)).collect()
+    assert row["diff_avg_val"] == rounded
+
+
+def test_mean_does_not_depend_on_the_order_of_rows(spark):
+    values = [0.1, 28212.3, 1e-5, 0.7, None, 3.3]
+    exact = float(sum(Fraction(v) for v in values if v is not None)) / 5
+    for rows in (values, values[::-1]):
+        df = spark.createDataFrame([(v,) for v in rows], "v double").repartition(3)
+        assert df.agg(stable_mean(df["v"])).first()[0] == exact
+    assert spark.createDataFrame([(1e300,)], "v double").agg(stable_mean(F.col("v"))).first()[0] == 1e300
+    assert spark.createDataFrame([(None,)], "v double").agg(stable_mean(F.col("v"))).first()[0] is None
