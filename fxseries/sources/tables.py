@@ -16,6 +16,7 @@ RATE_REQUESTS = "rate_requests"
 EXTRACT_LEDGER = "extract_ledger"
 API_RESPONSES = "api_responses"
 RANGE_REQUESTS = "range_requests"
+QUOTE_DELETIONS = "quote_deletions"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,6 +55,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none when there is no such folder."""
+    if not exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    statuses = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return [s.getPath().getName() for s in statuses]
+
+
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows stored at a path so far; none before the first write."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

@@ -7,7 +7,7 @@ import decimal
 import math
 
 TABLES = ["daily_quotes", "rates_wide", "raw_landing", "rate_requests", "extract_ledger",
-          "api_responses", "range_requests"]
+          "api_responses", "range_requests", "quote_deletions"]
 
 
 def norm(v):
