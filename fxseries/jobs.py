@@ -29,9 +29,11 @@ from fxseries.operators import (
 )
 from fxseries.operators.incremental import WEEK_KEY, merge_by_key
 from fxseries.plans.analysis import AnalysisTables, analysis_run
-from fxseries.plans.extraction import RunOutputs, extraction_run, rerun_calls, runs_until_done
+from fxseries.plans.extraction import NewFolders, extraction_run, rerun_calls, runs_until_done
+from fxseries.plans.nightly import run_night, start_history
 from fxseries.session import work_dir
 from fxseries.sources import tables as t
+from fxseries.sources.history import History
 from fxseries.sources.landing import write_files
 from fxseries.sources.service import RecordedService
 
@@ -217,7 +219,7 @@ def fetch_with_retries(spark: SparkSession, tables_dir: str, max_attempts: int =
 
 def _run(spark, tables_dir, run_ts=RUN_TS):
     root = work_dir(spark, "extraction")
-    outputs = RunOutputs(f"{root}/files", f"{root}/ledger", f"{root}/requests", f"{root}/fetched")
+    outputs = NewFolders(f"{root}/files", root)
     return extraction_run(spark, _requests(spark, tables_dir), _ledger(spark, tables_dir),
                           _service(spark, tables_dir), outputs, run_ts)
 
@@ -269,6 +271,15 @@ def extraction_until_done(spark: SparkSession, tables_dir: str, run_ts: dt.datet
                            lambda k: service, work_dir(spark, "until_done"), run_ts, max_runs)
 
 
+def nightly_runs(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS, nights: int = 3) -> DataFrame:
+    """The weekly comparison after some nights of the whole job, night k replaying the k-th recorded attempt."""
+    history = History(spark, work_dir(spark, "nights"))
+    start_history(history, _requests(spark, tables_dir), _ledger(spark, tables_dir), _quotes(spark, tables_dir), run_ts)
+    for k in range(nights):
+        weekly = run_night(history, _service(spark, tables_dir), run_ts + dt.timedelta(days=k), attempt=k + 1)
+    return weekly
+
+
 # Range requests -----------------------------------------------------------------------------
 
 def request_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

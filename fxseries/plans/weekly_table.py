@@ -54,8 +54,6 @@ class WeeklyTable:
         weeks = affected_weeks(changed, self.keys).checkpoint()
         # As many values as the calendar has weeks, whatever the number of quotes.
         mondays = [row[0] for row in weeks.select(WEEK_KEY).distinct().collect()]
-        if not mondays:
-            return
         months = {month_name(day) for day in mondays}
         needed = {month_name(day + dt.timedelta(days=n)) for day in mondays for n in (-7, -1, 0, 6)}
         stored = self.read(months, before=run)

@@ -45,9 +45,10 @@ class History:
         writer = make().write
         (writer.partitionBy(MONTH) if by_month else writer).parquet(f"{self.root}/{table}/{run}.{len(attempts):03d}")
 
-    def read(self, table: str, run: str) -> DataFrame:
-        """What one complete run stored."""
-        return self.spark.read.parquet(self.finished(table)[run])
+    def read(self, table: str, run: str, schema: str | None = None) -> DataFrame:
+        """What one complete run stored; a part split by month needs its schema, as it may hold no month."""
+        reader = self.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(self.finished(table)[run])
 
     def latest(self, table: str, before: str | None = None) -> DataFrame:
         """What the last complete run stored."""

@@ -14,7 +14,7 @@ from fxseries.operators.requests import (
     pending_requests,
     request_dates,
 )
-from fxseries.plans.extraction import RunOutputs, extraction_run, rerun_calls
+from fxseries.plans.extraction import NewFolders, extraction_run, rerun_calls
 from fxseries.sources.service import CallableService, RecordedService
 from support import d, rows_of
 
@@ -60,7 +60,7 @@ def fake_service():
 
 
 def test_extraction_run_for_one_process(spark, requests, ledger, scratch):
-    outputs = RunOutputs(f"{scratch}/files", f"{scratch}/ledger", f"{scratch}/requests", f"{scratch}/fetched")
+    outputs = NewFolders(f"{scratch}/files", scratch)
     result = extraction_run(spark, requests, ledger, fake_service(), outputs, RUN_TS, process_name="fx")
     fetched = {(r.extract_date, r.status) for r in result.fetched.collect()}
     assert fetched == {(d("2025-01-02"), "Completed"), (d("2025-01-03"), "Completed"),
@@ -89,7 +89,7 @@ def test_extraction_run_for_one_process(spark, requests, ledger, scratch):
 
 def test_run_without_pending_requests_writes_nothing(spark, ledger, scratch):
     done = spark.createDataFrame([(3, "fx", info(1), "Completed", T0, T0)], REQ_SCHEMA)
-    outputs = RunOutputs(f"{scratch}/files", f"{scratch}/ledger", f"{scratch}/requests", f"{scratch}/fetched")
+    outputs = NewFolders(f"{scratch}/files", scratch)
     result = extraction_run(spark, done, ledger, fake_service(), outputs, RUN_TS)
     assert result.calls == 0 and result.items.count() == 0
     assert not os.path.exists(f"{scratch}/ledger") and not os.path.exists(f"{scratch}/files")
