@@ -20,7 +20,7 @@ from fxseries.plans.extraction import RunOutputs, extraction_run
 from fxseries.plans.loading import RATE_COLUMNS, RATE_SCHEMA
 from fxseries.plans.weekly_table import WEEKLY, WeeklyTable
 from fxseries.session import configure
-from fxseries.sources.history import MONTH, History, month_of
+from fxseries.sources.history import History, by_month, month_of
 from fxseries.sources.service import Service
 
 #: The state before the first night; its name sorts before every night's.
@@ -47,7 +47,7 @@ def start_history(history: History, requests: DataFrame, ledger: DataFrame, rate
     configure(history.spark)
     history.once(REQUESTS, START, lambda: requests)
     history.once(LEDGER, START, lambda: ledger)
-    history.once(RATES, START, lambda: _by_month(rates), by_month=True)
+    history.once(RATES, START, lambda: by_month(rates.select(*RATE_COLUMNS), "date_val"), by_month=True)
     WeeklyTable(history).build(START, rates, run_ts)
 
 
@@ -73,10 +73,6 @@ def current_rate_table(history: History, months: set[str] | None = None, before:
                                 RATE_SCHEMA)
 
 
-def _by_month(rates: DataFrame) -> DataFrame:
-    return rates.select(*RATE_COLUMNS, month_of("date_val")).repartition(MONTH, "feed")
-
-
 def _close_extraction(history: History, service: Service, night: str, attempt: int) -> None:
     """Call the service and store replies, files, ledger and requests, as far as the night lacks them."""
     if night in history.finished(REQUESTS):
@@ -97,7 +93,7 @@ def _load(history: History, night: str) -> None:
         # No more values than the calendar has months.
         months = {row[0] for row in incoming.select(month_of("date_val")).distinct().collect()}
         held = current_rate_table(history, months, before=night)
-        history.once(RATES, night, lambda: _by_month(missing_rates(incoming, held)), by_month=True)
+        history.once(RATES, night, lambda: by_month(missing_rates(incoming, held).select(*RATE_COLUMNS), "date_val"), by_month=True)
     added = history.read(RATES, night, RATE_SCHEMA)
     until = (run_ts + dt.timedelta(seconds=1)).strftime(_NIGHT)
     WeeklyTable(history).refresh(night, added, lambda m: current_rate_table(history, m, before=until), run_ts)

@@ -17,7 +17,7 @@ from fxseries.operators.current import RATE_KEYS, SERIES_KEYS, current_rates
 from fxseries.operators.incremental import WEEK_KEY, affected_weeks, changed_rates, recompute_weeks
 from fxseries.operators.series import weekly_comparison
 from fxseries.session import shared_dir
-from fxseries.sources.history import History, in_months, month_name, month_of
+from fxseries.sources.history import History, by_month, in_months, month_name
 
 WEEKLY = "weekly_comparison"
 
@@ -35,7 +35,7 @@ class WeeklyTable:
     def build(self, run: str, quotes: DataFrame, run_ts: dt.datetime) -> None:
         """Store the comparison of all quotes as the table's first state."""
         rows = weekly_comparison(current_rates(quotes, [*self.keys, "date_val"]), self.keys, run_ts)
-        self.history.once(WEEKLY, run, lambda: self._by_month(rows), by_month=True)
+        self.history.once(WEEKLY, run, lambda: by_month(rows, WEEK_KEY), by_month=True)
 
     def read(self, months: Iterable[str] | None = None, before: str | None = None) -> DataFrame:
         """The table's rows, of all months or some, as the last run (or the last ``before`` one) left them."""
@@ -61,12 +61,9 @@ class WeeklyTable:
                 .unionByName(recompute_weeks(quotes_of(needed), weeks, self.keys, run_ts, resolve_current=True)))
         # An empty row for each month, so that a month that lost all its rows is stored as such.
         marks = self.history.spark.createDataFrame([(m,) for m in sorted(months)], "month string")
-        self.history.once(WEEKLY, run, lambda: self._by_month(rows).unionByName(marks, allowMissingColumns=True),
+        self.history.once(WEEKLY, run, lambda: by_month(rows, WEEK_KEY).unionByName(marks, allowMissingColumns=True),
                           by_month=True)
 
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", month_of(WEEK_KEY)).repartition("month", *self.keys[:1])
-
 
 def refresh_after_updates(table: WeeklyTable, run: str, quotes: DataFrame, run_ts: dt.datetime) -> None:
     """Refresh the table from quotes updated since the latest update that it reflects, by series."""

@@ -75,6 +75,11 @@ def month_of(date_col: str) -> Column:
     return F.date_format(date_col, "yyyy-MM").alias(MONTH)
 
 
+def by_month(rows: DataFrame, date_col: str) -> DataFrame:
+    """Add the month and gather each month's rows in few partitions; adaptive execution splits large months."""
+    return rows.select("*", month_of(date_col)).hint("rebalance", MONTH)
+
+
 def month_name(day: dt.date) -> str:
     return f"{day:%Y-%m}"
 
