@@ -64,6 +64,11 @@ def _codebook(parts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return book
 
 
+def cells_visited(visits: pd.Series) -> np.ndarray:
+    """The visited cells of each vector as bits of one number; the grid has 64 cells at most."""
+    return np.bitwise_or.reduce(np.left_shift(np.uint64(1), np.stack(visits).astype(np.uint64)), axis=1)
+
+
 def unit(vectors: pd.Series, width: int) -> np.ndarray:
     """The vectors scaled to length 1 in double precision, filled up with zeros to ``width``."""
     rows = np.zeros((len(vectors), width))
@@ -86,11 +91,12 @@ def linked_groups(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddin
     n_links counts the other vectors at a cosine of ``similarity`` or more that the
     index finds, component_id is the smallest id that links lead to. Vectors without
     a direction and rows without a group have no links; neither do vectors of
-    different lengths. Equal vectors are looked up once.
+    different lengths. Equal vectors are looked up once. Rows without an id have no links
+    and no component; rows that repeat an id all get its most links and its smallest component.
     """
     spark = prepare(df.sparkSession)
     rows = df.select(F.col(row_id).alias("id"), F.col(group).alias("label"), F.col(vector).alias("vector"))
-    fit_for_links = rows.where("label is not null").where(f"coalesce({usable('vector')}, false)")
+    fit_for_links = rows.where("id is not null and label is not null").where(f"coalesce({usable('vector')}, false)")
     stored = write_and_read(spark, fit_for_links, work_dir(spark, "vectors"))
     distinct = stored.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     width = stored.agg(F.max(F.size("vector"))).first()[0]
@@ -117,16 +123,11 @@ def linked_groups(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddin
         links = unit(part["vector"], width) @ unit(right["vector"], width).T >= similarity
         if others is None:
             links = np.triu(links, 1)
-        cell = part["cell"].iat[0]
-        visits, their_visits = np.stack(part["visits"]), np.stack(right["visits"])
+        # Two vectors may meet in several cells; the smallest one that both visit counts.
         a, b = np.nonzero(links)
-        mine, theirs = visits[a, 0], their_visits[b, 0]
-        # Two vectors meet in the cell of either one that the other visits; the smaller such cell counts.
-        in_mine = (their_visits[b] == mine[:, None]).any(1)
-        in_theirs = (visits[a] == theirs[:, None]).any(1)
-        meeting = np.minimum(np.where(in_mine, mine, cell + 1), np.where(in_theirs, theirs, cell + 1))
-        counts = ((mine == cell) | (theirs == cell)) & (meeting == cell)
-        links[a[~counts], b[~counts]] = False
+        shared = cells_visited(part["visits"])[a] & cells_visited(right["visits"])[b]
+        elsewhere = (shared & (~shared + np.uint64(1))) != np.uint64(1 << int(part["cell"].iat[0]))
+        links[a[elsewhere], b[elsewhere]] = False
         if links.any():
             yield _summary(part, right, links)
 
@@ -136,7 +137,8 @@ def linked_groups(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddin
                  .join(groups, "id", "left")
                  .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                          F.coalesce("component", "id").alias("component_id")))
-    linked = stored.join(by_vector, ["label", "vector"]).select("id", "n_links", "component_id")
+    linked = (stored.join(by_vector, ["label", "vector"]).groupBy("id")
+              .agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")))
     return every.join(linked, "id", "left").select(
         F.col("id").alias(row_id), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))

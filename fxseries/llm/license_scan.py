@@ -29,9 +29,18 @@ WORDINGS = [
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights under CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright and related and neighboring "
+                "rights to this software to the public domain worldwide"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted"),
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]
 for _short, _name, _version in [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
@@ -57,7 +66,8 @@ COVERAGE = 0.8
 #: Words that make another licence of a notice when they are added to it.
 QUALIFIERS = {"lesser", "library", "affero", "attribution", "nc", "noncommercial", "sa", "sharealike", "nd", "noderivatives"}
 #: Words, besides version numbers, without which a notice does not name its licence.
-NAMES = QUALIFIERS | {"apache", "mit", "gnu", "general", "public", "mozilla", "creative", "commons", "cc", "later"}
+NAMES = QUALIFIERS | {"apache", "mit", "gnu", "general", "public", "mozilla", "creative", "commons", "cc", "cc0",
+                      "eclipse", "later"}
 #: A version number is one word, and so are the parts of a licence's name that are also written apart.
 WORD = re.compile(r"\bv?\d+(?:\.\d+)*\b|non[-\s]commercial|share[-\s]alike|no[-\s]deriv\w*|\w+")
 VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
@@ -172,9 +182,16 @@ class Scanner:
                 if _same_licence(near, wording, matches):
                     first, last = low + matches[0][0], low + matches[-1][0]
                     found.append((name, spans[first][0], spans[last][1], len(matches) / len(wording)))
-        # "Version 3 or later" starts with the notice of version 3 alone.
-        longer = {(name.removesuffix("-or-later"), start) for name, start, *_ in found if name.endswith("-or-later")}
-        return sorted((f for f in found if f[:2] not in longer), key=lambda f: f[1:3])
+        # "Version 3 or later" starts with the notice of version 3 alone, and so does ISC with that of 0BSD.
+        longer = {("0BSD" if name == "ISC" else name.removesuffix("-or-later"), start) for name, start, *_ in found
+                  if name == "ISC" or name.endswith("-or-later")}
+        kept: list[tuple[str, int, int, float]] = []
+        for notice in sorted((f for f in found if f[:2] not in longer), key=lambda f: f[1:3]):
+            # The third clause makes BSD-3-Clause of the licence that begins like BSD-2-Clause.
+            if notice[0] == "BSD-3-Clause" and (begun := [k for k in kept if k[0] == "BSD-2-Clause"]):
+                kept.remove(begun[-1])
+            kept.append(notice)
+        return kept
 
 
 def scan(df: DataFrame, row_id: str = "doc_id", text: str = "text",

@@ -145,9 +145,10 @@ def pack(cut: DataFrame, capacity: int = CAPACITY, step: int = STEP) -> DataFram
 
     ``cut`` has doc_id, start and length (1 to ``capacity``, a multiple of
     ``step``); other columns are kept. A sequence holds its pieces without a gap
-    from offset 0, and sequences are numbered from 0. No rows make no rows.
+    from offset 0, and sequences are numbered from 0. No rows make no rows. Columns of
+    these two names are replaced.
     """
-    spark = cut.sparkSession
+    spark, cut = cut.sparkSession, cut.drop("sequence_id", "offset")
     stored = write_and_read(spark, cut, work_dir(spark, "pieces"))
     sized = stored.withColumn("__class", F.ceil(F.col("length") / step).cast("int"))
     demand = np.zeros(capacity // step, np.int64)

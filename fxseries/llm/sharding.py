@@ -63,9 +63,11 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 1) -> D
 
     Every order of the rows is equally likely. Repeated rows and nulls are rows
     like any other; fewer rows than shards leave the last shards empty. The
-    input is checkpointed, so that a retried task deals out the same rows.
+    input is checkpointed, so that a retried task deals out the same rows. Columns
+    named ``shard`` or ``slot`` are replaced.
     """
     spark = prepare(df.sparkSession)
+    df = df.drop("shard", "slot")
     fixed = df.checkpoint()
     counts = {r["p"]: r["n"] for r in
               fixed.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()}

@@ -69,3 +69,14 @@ def test_hypergeometric_draws_have_the_right_mean_and_spread():
     assert abs(np.mean(drawn) - 30) < 0.4
     assert abs(np.var(drawn) - 100 * 0.3 * 0.7 * 900 / 999) < 1.5
     assert abs(sharding.hypergeometric(rng, 10**12, 10**12, 10**10) - 5 * 10**9) < 10**6
+
+
+def test_shards_and_links_of_odd_tables(rows):
+    table = rows([(i % 3 if i else None, "old", -1) for i in range(50)], "id long, shard string, slot int")
+    dealt = sharding.shuffle_into_shards(table, shards=4)
+    assert dealt.columns == ["id", "shard", "slot"]
+    assert sorted((r["shard"], r["slot"]) for r in dealt.collect()) == [
+        (s, k) for s, n in enumerate((13, 13, 12, 12)) for k in range(n)]
+    vectors = [(1, "a", [1.0, 0.0]), (1, "a", [0.0, 1.0]), (2, "a", [0.0, 1.0]), (None, "a", [1.0, 0.0]), (4, None, [1.0, 0.0])]
+    found = embedding_dedup.linked_groups(rows(vectors, "vec_id long, label string, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (4, 0, 4), (None, 0, None)]

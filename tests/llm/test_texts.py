@@ -272,3 +272,51 @@ def test_models_do_not_depend_on_the_order_of_rows(rows):
         models.append((language_id.fit(docs).centroids, forest.split, limit))
     for first, second in zip(*models, strict=True):
         assert np.array_equal(first, second, equal_nan=True)
+
+
+SOURCE_FORMS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                "that the following conditions are met: 1. Redistributions of source code must retain the notice. ")
+THIRD_CLAUSE = ("3. Neither the name of the Example Project nor the names of its contributors may be used to endorse or promote "
+                "products derived from this software without specific prior written permission. ")
+FOR_ANY_PURPOSE = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                   "hereby granted")
+
+
+@pytest.mark.parametrize(("text", "licenses"), [
+    (SOURCE_FORMS, ["BSD-2-Clause"]), (SOURCE_FORMS + THIRD_CLAUSE, ["BSD-3-Clause"]),
+    (SOURCE_FORMS + SOURCE_FORMS + THIRD_CLAUSE, ["BSD-2-Clause", "BSD-3-Clause"]),
+    (FOR_ANY_PURPOSE + ". The software is provided as is.", ["0BSD"]),
+    (FOR_ANY_PURPOSE + ", provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)", ["MPL-1.1"]),
+    ("This program is made available under the terms of the Eclipse Public License 2.0.", ["EPL-2.0"]),
+    ("Jo has waived all copyright and related or neighboring rights under CC0 1.0 Universal.", ["CC0-1.0"]),
+])
+def test_licences_that_begin_alike_are_told_apart(text, licenses):
+    assert [name for name, *_ in license_scan.Scanner(license_scan.WORDINGS).scan(text)] == licenses
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_alignment_is_no_longer_than_the_longest_common_subsequence(seed):
+    rng = random.Random(seed)
+    wording = words(rng, 25).split()
+    text = [w if rng.random() < 0.9 else "other" for w in wording] + words(rng, 5).split()
+    table = np.zeros((len(text) + 1, len(wording) + 1), int)
+    for i, a in enumerate(text):
+        for j, b in enumerate(wording):
+            table[i + 1, j + 1] = table[i, j] + 1 if a == b else max(table[i, j + 1], table[i + 1, j])
+    assert len(license_scan.align(text, wording)) == table[-1, -1]
+
+
+def test_pipeline_stages_keep_columns_that_results_are_named_like(rows, tmp_path):
+    rng = random.Random(9)
+    labels = rows([(i, i % 2, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    texts = [words(rng, 60) for _ in range(60)]
+    given = [(i, t, "en", 0.25, "s", False, "mine", 7) for i, t in enumerate(texts)]
+    docs = rows(given, "doc_id long, text string, lang string, score double, statistics string, kept boolean, document string, "
+                       "n_words int")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.good_quality, corpus_pipeline.distinct_documents):
+        left = stage(docs.sparkSession, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        assert {tuple(r) for r in left.collect()} <= set(given)
+    assert left.count() == 60
