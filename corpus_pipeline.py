@@ -7,6 +7,7 @@ as Parquet, so a run can be resumed from any stage's table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxseries.llm import language_id, near_dedup, packing, quality_rules
 from fxseries.llm.frames import load
@@ -14,15 +15,20 @@ from fxseries.session import work_dir
 from fxseries.sources.tables import write_and_read
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Each document as one struct beside its id and text, so that no result takes the name of one of its columns."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents near enough to a language; the languages are learned from the table's own labels."""
-    return language_id.identify(docs, language_id.learn(docs)).where("known").select(*docs.columns)
+    return language_id.identify(whole(docs), language_id.learn(docs)).where("known").select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and are not anomalous beside the ones labelled good."""
-    described = quality_rules.with_statistics(docs)
-    return quality_rules.judge(described, load(spark, sf_dir, "labels")).where("kept").select(*docs.columns)
+    described = quality_rules.with_statistics(whole(docs)).drop("text")
+    return quality_rules.judge(described, load(spark, sf_dir, "labels")).where("kept").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
