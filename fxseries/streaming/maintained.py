@@ -10,7 +10,8 @@ Streaming source, and ``foreachBatch`` applies each micro-batch:
 
 Readers take the newest row of each key. A rate is never withdrawn, so no row has
 to be deleted. A batch replayed after a failure appends the same rows again, which
-changes nothing.
+changes nothing. After every so many batches, the newest rows are stored together; readers then
+start from them and open later batches only, so reading does not slow down as batches add up.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from pyspark.sql import functions as F
 from fxseries.operators.current import RATE_KEYS, SERIES_KEYS, current_rates
 from fxseries.operators.incremental import WEEK_KEY, affected_weeks, recompute_weeks
 from fxseries.operators.series import daily_change
+from fxseries.sources.history import History
+from fxseries.sources.tables import list_names
 
 QUOTE_SCHEMA = "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz"
 MONTH, BATCH = "month", "batch"
+#: Batches after which the newest rows are stored together.
+FOLD_EVERY = 50
 # Days around a changed one whose rates its week and the next one are compared with.
 REACH = 14
 
@@ -67,10 +72,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: Ma
         rates = spark.read.schema(f"{QUOTE_SCHEMA}, {MONTH} date").parquet(tables.rates)
         rates = rates.where(F.col(MONTH).isin(months)).drop(MONTH)
         if "daily" in keep:
-            _append(_changed_days(rates, incoming), tables.daily, batch_id)
+            _append(_changed_days(rates, incoming), tables.daily, batch_id, RATE_KEYS)
         if "weekly" in keep:
             weeks = affected_weeks(incoming)
-            _append(recompute_weeks(rates, weeks, run_ts=run_ts, resolve_current=True), tables.weekly, batch_id)
+            _append(recompute_weeks(rates, weeks, run_ts=run_ts, resolve_current=True), tables.weekly, batch_id,
+                    [*SERIES_KEYS, WEEK_KEY])
     finally:
         incoming.unpersist()
 
@@ -86,16 +92,32 @@ def _changed_days(rates: DataFrame, incoming: DataFrame) -> DataFrame:
     return changes.join(days(0, 1), list(RATE_KEYS), "left_semi").select(*changes.columns)
 
 
-def _append(rows: DataFrame, path: str, batch_id: int) -> None:
-    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+def _append(rows: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Store a batch's rows in a folder of their own, and fold the batches when it is time."""
+    spark = rows.sparkSession
+    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{path}/{batch_id}")
+    if batch_id - _folded(spark, path)[0] >= FOLD_EVERY:
+        History(spark, f"{path}_folded").once("rows", f"{batch_id:018d}", lambda: _newest_rows(spark, path, keys))
+
+
+def _folded(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """The last batch whose rows are stored together with all earlier ones, and their folder."""
+    found = History(spark, f"{path}_folded").finished("rows")
+    last = max(found, default="-1")
+    return int(last), [found[last]] if found else []
+
+
+def _newest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for every key, with the number of its batch."""
+    last, folders = _folded(spark, path)
+    folders += [f"{path}/{name}" for name in list_names(spark, path) if name.isdigit() and int(name) > last]
+    rows = spark.read.parquet(*folders)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), BATCH).alias("row"))
+    return newest.select("row.*")
 
 
 def _newest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The row of the latest batch for every key."""
-    rows = spark.read.parquet(path)
-    columns = [c for c in rows.columns if c != BATCH]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
-    return newest.select(*[F.col(f"row.{c}").alias(c) for c in columns])
+    return _newest_rows(spark, path, keys).drop(BATCH)
 
 
 def maintain(spark: SparkSession, source: DataFrame, tables: MaintainedTables, checkpoint_path: str,

@@ -6,6 +6,7 @@ import random
 
 from fxseries.operators.current import current_rates
 from fxseries.operators.series import daily_change, weekly_comparison
+from fxseries.streaming import maintained
 from fxseries.streaming.maintained import (
     MaintainedTables,
     apply_batch,
@@ -104,3 +105,15 @@ def test_one_corrected_rate_leaves_every_other_row(spark, scratch):
     after = {r.date_val: (r.prev_rate, r.rate) for r in read_daily(spark, tables).collect()}
     assert len(before) == 23
     assert after == before | {dt.date(2025, 1, 10): (9.0, 99.0), dt.date(2025, 1, 11): (99.0, 11.0)}
+
+
+def test_reading_opens_only_batches_after_the_last_fold(spark, scratch, monkeypatch):
+    monkeypatch.setattr(maintained, "FOLD_EVERY", 3)
+    rows = history(seed=2, days=20)
+    tables = MaintainedTables(f"{scratch}/tables")
+    for i in range(7):
+        apply_batch(spark, spark.createDataFrame(rows[i::7], SCHEMA), i, tables, ("daily",))
+    found = read_daily(spark, tables)
+    assert rows_of(found) == rows_of(daily_change(current_rates(spark.createDataFrame(rows, SCHEMA))))
+    opened = {f.removeprefix("file://").removeprefix(tables.daily).split("/part-")[0] for f in found.inputFiles()}
+    assert opened == {"_folded/rows/000000000000000005.000", "/6"}
