@@ -42,9 +42,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def compare_in_blocks(rows: DataFrame, key: str, row_id: str,
                       compare: Callable[[pd.DataFrame, pd.DataFrame | None], Iterator[pd.DataFrame]],
-                      schema: str | T.StructType) -> DataFrame:
+                      schema: str | T.StructType, details: DataFrame | None = None) -> DataFrame:
     """Let ``compare`` see every two rows that share a ``key`` exactly once.
 
+    ``details`` holds further columns by ``row_id``, such as long texts, which join
+    the rows only once these are dealt into blocks.
+
     It is called with the rows of one block, and the rows of another block or None
     when the block is to be compared with itself. A bucket of any size is spread
     over the cluster in pairs of blocks; small buckets share calls' groups.
@@ -58,6 +61,8 @@ def compare_in_blocks(rows: DataFrame, key: str, row_id: str,
               .withColumns({"__first": F.least("__block", "__other"), "__second": F.greatest("__block", "__other"),
                             "__call": F.pmod(F.xxhash64(key), F.lit(total // CALL_ROWS + 1))})
               .drop("__size", "__other"))
+    if details is not None:
+        spread = spread.join(details, row_id)
 
     def call(group: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -220,12 +220,14 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
     to_pivot = members.where("pivot <> id").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     checked = verified(to_pivot, candidates).checkpoint()
     links = checked.where("linked")
-    groups = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("with"))
+    nearest = links.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("with"))
+    groups = (links.join(nearest, "a", "left").groupBy(F.col("b").alias("id"))
+              .agg(F.min(F.coalesce("with", "a")).alias("with")))
     # What is left are links of one bucket between texts that are grouped with different first ones.
     grouped = members.select("key", "id").join(groups, "id", "left").withColumn("with", F.coalesce("with", "id"))
     mixed = grouped.groupBy("key").agg(F.min("with").alias("low"), F.max("with").alias("high"))
-    between = grouped.join(mixed.where("low < high").select("key"), "key").join(candidates, "id")
-    more = compare_in_blocks(between, "key", "id", joining_links, "a long, b long")
+    between = grouped.join(mixed.where("low < high").select("key"), "key")
+    more = compare_in_blocks(between, "key", "id", joining_links, "a long, b long", details=candidates)
     classes = connected_components(links.select("a", "b").union(more))
 
     found = (firsts.select("digest", "first").join(classes, F.col("first") == F.col("id"), "left")
