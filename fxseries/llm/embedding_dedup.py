@@ -2,9 +2,10 @@
 
 Each half of the vectors has its own codebook, and the pairs of codewords form a
 grid of cells. A vector visits cells in the order of its distance to them, taken as
-the sum over both halves, and meets the vectors that lie there; their cosine is then
-computed in full. How many cells are visited is measured: neighbours at the
-similarity limit must be found as often as the target recall says.
+the sum over both halves, and meets the vectors that visit them too; their cosine is
+then computed in full. How many cells are visited is measured: neighbours at the
+similarity limit must meet as often as the target recall says. The grid grows with
+the table, so that the vectors in a cell do not.
 """
 
 from __future__ import annotations
@@ -24,49 +25,107 @@ from fxseries.sources.tables import write_and_read
 
 SIMILARITY = 0.93
 RECALL = 0.97
+#: Codewords of the coarsest codebooks, and the sampled vectors that each one needs in finer ones.
 CODEWORDS = 8
+VECTORS_A_CODEWORD = 20
+#: Work of taking a vector to one more cell, in comparisons of two vectors.
+VISIT_COST = 200
 #: Vectors that the codebooks and the number of visits are fitted on, at most about.
 SAMPLE = 10_000
+#: Links whose common cells are looked up at once.
+LINKS_AT_ONCE = 1 << 17
 ROUNDS = 12
 
 
 class MultiIndex:
-    """Codebooks of both halves and the number of cells that a vector visits."""
+    """Codebooks of both halves and the number of cells that a vector visits.
 
-    def __init__(self, vectors: np.ndarray, similarity: float = SIMILARITY, recall: float = RECALL, seed: int = 1):
+    ``vectors`` is the sample of unit vectors that they are fitted on.
+    """
+
+    def __init__(self, vectors: np.ndarray, codewords: int, similarity: float = SIMILARITY, recall: float = RECALL,
+                 seed: int = 1):
         rng = np.random.default_rng(seed)
         self.half = max(1, vectors.shape[1] // 2)
-        self.books = [_codebook(vectors[:, :self.half], rng), _codebook(vectors[:, self.half:], rng)]
+        self.books = [_codebook(part, codewords, rng) for part in (vectors[:, :self.half], vectors[:, self.half:])]
         # A neighbour at the limit: the vector turned by the limit's angle in a random direction.
         turned = rng.normal(size=vectors.shape)
         turned -= (turned * vectors).sum(1, keepdims=True) * vectors
         turned /= np.maximum(np.linalg.norm(turned, axis=1, keepdims=True), 1e-12)
-        neighbours = similarity * vectors + np.sqrt(1 - similarity ** 2) * turned
-        order = self.cells(vectors)
-        own = self.cells(neighbours)[:, 0]
-        needed = (order == own[:, None]).argmax(1) + 1
-        self.visits = int(np.quantile(needed, recall, method="higher"))
-
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """All cells of the grid for each vector, the nearest first."""
-        first, second = (
-            ((part[:, None, :] - book[None]) ** 2).sum(2)
-            for part, book in zip((vectors[:, :self.half], vectors[:, self.half:]), self.books, strict=True))
-        return (first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1).argsort(1, kind="stable")
+        self.visits = self._visits_to_meet(vectors, similarity * vectors + np.sqrt(1 - similarity ** 2) * turned, recall)
+
+    def cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` nearest cells of each vector, the nearest first, by multi-sequence traversal.
+
+        Each half sorts its codewords by distance. For every codeword of the first half the
+        traversal knows how many of the second it has passed; the smallest sum is next.
+        """
+        parts = vectors[:, :self.half], vectors[:, self.half:]
+        squares = [((part ** 2).sum(1)[:, None] - 2 * part @ book.T + (book ** 2).sum(1))
+                   for part, book in zip(parts, self.books, strict=True)]
+        orders = [distances.argsort(1, kind="stable") for distances in squares]
+        first, second = (np.take_along_axis(d, o, 1) for d, o in zip(squares, orders, strict=True))
+        first, width = first[:, :count], second.shape[1]
+        second = np.pad(second, ((0, 0), (0, 1)), constant_values=np.inf)
+        every, passed = np.arange(len(vectors)), np.zeros(first.shape, int)
+        sums = first + second[:, :1]
+        visited = np.empty((len(vectors), min(count, len(self.books[0]) * width)), np.int32)
+        for step in range(visited.shape[1]):
+            row = sums.argmin(1)
+            column = passed[every, row]
+            visited[:, step] = orders[0][every, row] * width + orders[1][every, column]
+            passed[every, row] += 1
+            sums[every, row] = first[every, row] + second[every, column + 1]
+        return visited
+
+    def _visits_to_meet(self, vectors: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
+        """How many cells both must visit so that the ``recall`` share of neighbours has one in common."""
+        count, grid = 4, len(self.books[0]) * len(self.books[1])
+        while True:
+            mine, theirs = self.cells(vectors, count), self.cells(neighbours, count)
+            needed = np.full(len(vectors), grid + 1)
+            for step, cell in enumerate(mine.T):
+                same = theirs == cell[:, None]
+                needed = np.where(same.any(1), np.minimum(needed, np.maximum(step, same.argmax(1)) + 1), needed)
+            visits = int(np.quantile(needed, recall, method="higher"))
+            if visits <= count or count >= grid:
+                return min(visits, grid)
+            count *= 2
+
+
+def fitted_index(vectors: np.ndarray, labels: np.ndarray, rows: int, similarity: float = SIMILARITY) -> MultiIndex:
+    """The index with the least work for a table of ``rows`` vectors, from a sample with its labels.
+
+    Finer grids have emptier cells, but neighbours meet only after more visits. The codewords
+    are doubled as long as that lowers the comparisons and visits expected for each vector.
+    """
+    best, least, codewords = None, np.inf, CODEWORDS
+    while best is None or codewords * VECTORS_A_CODEWORD <= len(vectors):
+        index = MultiIndex(vectors, codewords, similarity)
+        cells = index.cells(vectors, index.visits)
+        met = pd.DataFrame({"label": np.repeat(labels, cells.shape[1]), "cell": cells.ravel()}).value_counts().to_numpy()
+        work = (met * (met - 1.0)).sum() / len(vectors) * rows / len(vectors) + VISIT_COST * index.visits
+        if work >= least:
+            break
+        best, least, codewords = index, work, codewords * 2
+    return best
 
 
-def _codebook(parts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _codebook(parts: np.ndarray, codewords: int, rng: np.random.Generator) -> np.ndarray:
     """Codewords by k-means."""
-    book = parts[rng.choice(len(parts), min(CODEWORDS, len(parts)), replace=False)]
+    book = parts[rng.choice(len(parts), min(codewords, len(parts)), replace=False)]
     for _ in range(ROUNDS):
         nearest = ((parts ** 2).sum(1)[:, None] - 2 * parts @ book.T + (book ** 2).sum(1)).argmin(1)
         book = np.array([parts[nearest == k].mean(0) if (nearest == k).any() else book[k] for k in range(len(book))])
     return book
 
 
-def cells_visited(visits: pd.Series) -> np.ndarray:
-    """The visited cells of each vector as bits of one number; the grid has 64 cells at most."""
-    return np.bitwise_or.reduce(np.left_shift(np.uint64(1), np.stack(visits).astype(np.uint64)), axis=1)
+def met_before(cell: int, visits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether two vectors both visit a cell with a smaller number than ``cell``, for each pair of rows."""
+    met = np.zeros(len(visits), bool)
+    for visited in visits.T:
+        met |= (visited < cell) & (others == visited[:, None]).any(1)
+    return met
 
 
 def unit(vectors: pd.Series, width: int) -> np.ndarray:
@@ -104,14 +163,14 @@ def linked_groups(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddin
     if width is None:
         return every.select(F.col("id").alias(row_id), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"))
-    sample = bounded_sample(stored, "id", SAMPLE).select("id", "vector").toPandas()
     # Rows arrive in any order, and codebooks depend on it.
-    index = MultiIndex(unit(sample.sort_values("id")["vector"], width), similarity)
+    sample = bounded_sample(distinct, "id", SAMPLE).select("id", "label", "vector").toPandas().sort_values("id")
+    index = fitted_index(unit(sample["vector"], width), pd.factorize(sample["label"])[0], distinct.count(), similarity)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(visits=list(index.cells(unit(batch["vector"], width))[:, :index.visits]))
+                yield batch.assign(visits=list(index.cells(unit(batch["vector"], width), index.visits)))
 
     visiting = write_and_read(
         spark, distinct.mapInPandas(visit, T.StructType([*distinct.schema, T.StructField("visits", T.ArrayType(T.IntegerType()))])), work_dir(spark, "visits"))
@@ -125,9 +184,10 @@ def linked_groups(df: DataFrame, row_id: str = "vec_id", vector: str = "embeddin
             links = np.triu(links, 1)
         # Two vectors may meet in several cells; the smallest one that both visit counts.
         a, b = np.nonzero(links)
-        shared = cells_visited(part["visits"])[a] & cells_visited(right["visits"])[b]
-        elsewhere = (shared & (~shared + np.uint64(1))) != np.uint64(1 << int(part["cell"].iat[0]))
-        links[a[elsewhere], b[elsewhere]] = False
+        mine, theirs, cell = np.stack(part["visits"]), np.stack(right["visits"]), part["cell"].iat[0]
+        for start in range(0, len(a), LINKS_AT_ONCE):
+            i, j = a[start:start + LINKS_AT_ONCE], b[start:start + LINKS_AT_ONCE]
+            links[i, j] = ~met_before(cell, mine[i], theirs[j])
         if links.any():
             yield _summary(part, right, links)
 

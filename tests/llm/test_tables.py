@@ -80,3 +80,31 @@ def test_shards_and_links_of_odd_tables(rows):
     vectors = [(1, "a", [1.0, 0.0]), (1, "a", [0.0, 1.0]), (2, "a", [0.0, 1.0]), (None, "a", [1.0, 0.0]), (4, None, [1.0, 0.0])]
     found = embedding_dedup.linked_groups(rows(vectors, "vec_id long, label string, embedding array<double>")).collect()
     assert sorted(map(tuple, found), key=str) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (4, 0, 4), (None, 0, None)]
+
+
+def test_traversal_visits_cells_as_a_full_sort_does():
+    rng = np.random.default_rng(8)
+    vectors = embedding_dedup.unit(list(rng.normal(size=(300, 10))), 10)
+    index = embedding_dedup.MultiIndex(vectors, 8)
+    first, second = (((part[:, None, :] - book[None]) ** 2).sum(2) for part, book in
+                     zip((vectors[:, :5], vectors[:, 5:]), index.books, strict=True))
+    sums = (first[:, :, None] + second[:, None, :]).reshape(300, 64)
+    assert (index.cells(vectors, 20) == sums.argsort(1)[:, :20]).all()
+    assert (np.sort(index.cells(vectors, 100)) == np.arange(64)).all()
+
+
+def test_comparisons_for_each_vector_grow_far_less_than_the_table():
+    vectors = embedding_dedup.unit(list(np.random.default_rng(5).normal(size=(100_000, 16))), 16)
+
+    def comparisons(rows):
+        index = embedding_dedup.fitted_index(vectors[:4000], np.zeros(4000, int), rows)
+        cells = index.cells(vectors[:rows], index.visits)
+        return (np.bincount(cells.ravel()).astype(float) ** 2).sum() / rows
+
+    assert comparisons(100_000) < 2 * comparisons(10_000)
+
+
+def test_repeated_and_single_vectors_can_be_indexed():
+    for vectors in (np.ones((1, 1)), np.ones((1, 6)) / 6 ** 0.5, np.eye(3)):
+        index = embedding_dedup.fitted_index(vectors, np.zeros(len(vectors), int), len(vectors))
+        assert index.cells(vectors, index.visits).shape == (len(vectors), index.visits)
