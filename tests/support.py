@@ -53,3 +53,10 @@ def d(text: str) -> dt.date:
 
 def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
+
+
+def plan_after_run(df):
+    """The physical plan as it was carried out, after adaptive changes."""
+    execution = df._jdf.queryExecution()
+    execution.executedPlan().executeCollect()
+    return execution.executedPlan().toString()

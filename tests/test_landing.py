@@ -6,11 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fxseries.operators.payloads import payload_rates, raw_quarantine
+from fxseries.operators.payloads import payload_rates, raw_quarantine, upsert_rates
 from fxseries.plans import loading
 from fxseries.plans.loading import LoadTables, load_and_type
 from fxseries.streaming.raw_load import load_landing, read_loaded
-from support import d, rows_of
+from support import d, plan_after_run, rows_of
 
 PAYLOAD = '{"success": true, "date": "2025-01-01", "quotes": {"USDMXN": 20.25, "USDEUR": 0.96, "USDBTC": 1.06e-5}}'
 PRETTY = '{\n  "success": true,\n  "date": "2025-01-01",\n  "quotes": {\n    "USDMXN": 20.5\n  }\n}'
@@ -114,6 +114,15 @@ def test_payload_rates_latest_file_wins_and_bad_quotes_are_null(spark, raw):
     assert payload_rates(raw).count() == 169
 
 
+def test_upsert_replaces_matching_rates_without_broadcasting_the_delta(spark, raw):
+    held = spark.createDataFrame([("fx", "USDEUR", d("2025-01-01"), 0.5, dt.datetime(2025, 1, 1)),
+                                  ("fx", "USDEUR", d("2024-12-31"), 0.6, dt.datetime(2025, 1, 1))],
+                                 "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz")
+    merged = upsert_rates(held, payload_rates(raw, pairs=["USDEUR"]))
+    assert rows_of(merged.select("date_val", "rate")) == [(d("2024-12-31"), 0.6), (d("2025-01-01"), 0.97)]
+    assert "Broadcast" not in plan_after_run(merged)
+
+
 def test_load_and_type_inserts_only_missing_rates_once(spark, scratch):
     base = f"{scratch}/in"
     put(base, "landing/fx/2025-01-01.json", PAYLOAD, dt.datetime(2025, 1, 2))
