@@ -93,13 +93,15 @@ def wide_daily_change(wide: DataFrame, pair_columns: Sequence[str] = PAIR_COLUMN
     """Day-over-day change of every pair of the wide table, in long form.
 
     The self-join on (feed, date) runs on packed rows; each joined pair of
-    rows is then unpacked into one output row per pair.
+    rows is then unpacked into one output row per pair. Spark takes packed rows
+    for much smaller than they are and would broadcast a whole side through the
+    driver, so the join is told to shuffle.
     """
     cur = _packed(wide, pair_columns)
     prev = cur.select("feed", F.date_add("date_val", 1).alias("date_val"),
                       F.col("date_val").alias("prev_date"), F.col("rates").alias("prev_rates"))
     names = _pair_names(pair_columns)
-    joined = cur.join(prev, ["feed", "date_val"])
+    joined = cur.join(prev.hint("merge"), ["feed", "date_val"])
     exploded = joined.select("feed", "prev_date", "date_val",
                              F.posexplode(F.arrays_zip("prev_rates", "rates")).alias("i", "r"))
     prev_rate, rate = F.col("r.prev_rates"), F.col("r.rates")

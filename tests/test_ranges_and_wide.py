@@ -8,7 +8,7 @@ from fxseries.functions.values import PAIR_COLUMNS
 from fxseries.operators.ranges import invalid_range_requests, range_request_status, range_work_items, request_ranges
 from fxseries.operators.wide import pair_daily_change, pivot_rates, unpivot_rates, wide_daily_change
 from fxseries.sources.service import CallableService
-from support import d, rows_of
+from support import d, plan_after_run, rows_of
 
 RANGE_SCHEMA = ("request_id string, base_currency string, target_currency string, start_date date, "
                 "end_date date, status string")
@@ -87,3 +87,8 @@ def test_daily_change_pairs_every_combination(spark):
     allpairs = wide_daily_change(w)
     assert allpairs.count() == 3 * 169
     assert rows_of(allpairs.where(F.col("pair") == "USDMXN").select("prev_rate", "rate", "prc_change")) == single
+
+
+def test_daily_change_of_all_pairs_broadcasts_no_packed_rows(spark, scratch):
+    wide_df(spark).write.parquet(f"{scratch}/wide")
+    assert "Broadcast" not in plan_after_run(wide_daily_change(spark.read.parquet(f"{scratch}/wide")))
