@@ -1,9 +1,9 @@
 """Rules on the shape of a text, and an isolation forest that finds texts unlike good ones.
 
 Base rules look at word counts and repeated passages. Statistics of the same kind
-feed an isolation forest: trees of random splits over a sample of documents, in
-which an unusual text ends on a short path. Labelled rows set the path length below
-which a text is rejected.
+feed an isolation forest: trees of random splits over all documents labelled good, in
+which an unusual text ends on a short path. All labelled rows together set the path
+length below which a text is rejected.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxseries.llm.frames import bounded_sample, load
+from fxseries.llm.frames import load
 from fxseries.session import work_dir
 from fxseries.sources.tables import write_and_read
 
@@ -29,14 +29,15 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 DIGITS = b"0123456789"
 MARKS = b"!?.,;:\"'()-"
-#: Documents that the forest and its threshold are fitted on, at most about.
-SAMPLE = 20_000
 TREES = 100
-TREE_ROWS = 256
+#: Splits on the longest path of a tree.
+DEPTH = 8
 #: Splits may lie this many standard deviations outside the good documents.
 REACH = 3
 #: Rejecting one good document is as bad as keeping so many bad ones.
 GOOD_WEIGHT = 10
+#: Steps of the score at which a threshold may lie.
+STEPS = 10_000
 
 
 def text_statistics(text: str | None) -> list[float]:
@@ -93,75 +94,110 @@ def with_statistics(df: DataFrame, text: str = "text", name: str = "statistics")
 
 
 class IsolationForest:
-    """Random splits of small samples; ``score`` is near 1 for rows that few splits set apart."""
+    """Random splits of good rows; ``score`` is near 1 for rows that few splits set apart.
 
-    def __init__(self, rows: np.ndarray, reach: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS,
-                 seed: int = 1):
+    Trees grow by one level at a time, from the number of rows in every node and the range of
+    their values. Both can be gathered from any number of partitions, so all rows count.
+    """
+
+    def __init__(self, reach: np.ndarray, trees: int = TREES, depth: int = DEPTH, seed: int = 1):
         """``reach``: how far beyond the rows a split may lie, by column, so that values outside are set apart."""
-        rng = np.random.default_rng(seed)
-        self.reach = reach
-        self.usual = _expected_path(min(len(rows), tree_rows))
-        self.depth = max(1, int(np.ceil(np.log2(max(2, min(len(rows), tree_rows))))))
-        nodes = 2 ** (self.depth + 1)
-        self.column = np.zeros((trees, nodes), np.int64)
-        self.split = np.full((trees, nodes), np.nan)
-        self.path = np.zeros((trees, nodes))
-        for tree in range(trees):
-            sample = rows[rng.choice(len(rows), min(len(rows), tree_rows), replace=False)]
-            self._grow(tree, 1, 0, sample, rng)
-
-    def _grow(self, tree: int, node: int, depth: int, rows: np.ndarray, rng: np.random.Generator) -> None:
-        self.path[tree, node] = depth + _expected_path(len(rows))
-        if depth == self.depth or len(rows) < 2:
-            return
-        column = int(rng.integers(rows.shape[1]))
-        values = rows[:, column]
-        at = rng.uniform(values.min() - self.reach[column], values.max() + self.reach[column])
-        self.column[tree, node], self.split[tree, node] = column, at
-        below = rows[:, column] < at
-        self._grow(tree, 2 * node, depth + 1, rows[below], rng)
-        self._grow(tree, 2 * node + 1, depth + 1, rows[~below], rng)
+        self.rng = np.random.default_rng(seed)
+        self.reach, self.depth, self.usual = reach, depth, 0.0
+        nodes = np.arange(2 ** (depth + 1))  # the children of node n are 2n and 2n + 1
+        self.column = self.rng.integers(len(reach), size=(trees, len(nodes)), dtype=np.int8)
+        self.split = np.full((trees, len(nodes)), np.nan)
+        self.path = np.tile(np.log2(np.maximum(nodes, 1)).astype(int).astype(np.float32), (trees, 1))
+
+    def nodes(self, rows: np.ndarray) -> np.ndarray:
+        """The node of every tree (across) in which each row (down) ends."""
+        tree, row = np.arange(len(self.split)), np.arange(len(rows))[:, None]
+        node = np.ones((len(rows), len(tree)), np.int64)
+        for _ in range(self.depth):
+            at = self.split[tree, node]
+            if np.isnan(at).all():
+                break
+            node = np.where(np.isnan(at), node, 2 * node + (rows[row, self.column[tree, node]] >= at))
+        return node
+
+    def ranges(self, batches: Iterator[np.ndarray], level: int) -> pd.DataFrame:
+        """For every node of a level that rows reach: their number, and the range of the column that it splits."""
+        width = self.split.shape[1]
+        n = np.zeros(self.split.size, np.int64)
+        low, high = np.full(self.split.size, np.inf), np.full(self.split.size, -np.inf)
+        for rows in batches:
+            node = self.nodes(rows)
+            row, tree = np.nonzero(node >= 2 ** level)
+            at = tree * width + node[row, tree]
+            values = rows[row, self.column.ravel()[at]]
+            n += np.bincount(at, minlength=len(n))
+            np.minimum.at(low, at, values)
+            np.maximum.at(high, at, values)
+        found = np.flatnonzero(n)
+        return pd.DataFrame({"node": found, "n": n[found], "low": low[found], "high": high[found]})
+
+    def grow(self, ranges: pd.DataFrame, level: int) -> None:
+        """Split the nodes of a level, given the ranges of all rows."""
+        ranges = ranges.sort_values("node")
+        node, n = ranges["node"].to_numpy(), ranges["n"].to_numpy()
+        self.path.ravel()[node] += _expected_path(n)
+        if level == 0:
+            self.usual = float(_expected_path(n[:1])[0])
+        if level < self.depth:
+            reach = self.reach[self.column.ravel()[node]]
+            at = self.rng.uniform(ranges["low"] - reach, ranges["high"] + reach)
+            self.split.ravel()[node] = np.where(n > 1, at, np.nan)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The anomaly score of each row, from 0 to 1."""
-        total, every = np.zeros(len(rows)), np.arange(len(rows))
-        for column, split, path in zip(self.column, self.split, self.path, strict=True):
-            node = np.ones(len(rows), np.int64)
-            for _ in range(self.depth):
-                at = split[node]
-                node = np.where(np.isnan(at), node, 2 * node + (rows[every, column[node]] >= at))
-            total += path[node]
-        return 2.0 ** (-total / len(self.column) / max(self.usual, 1e-9))
+        path = self.path[np.arange(len(self.path)), self.nodes(rows)].mean(axis=1, dtype=float)
+        return 2.0 ** (-path / max(self.usual, 1e-9))
 
 
-def _expected_path(rows: int) -> float:
+def _expected_path(rows: np.ndarray) -> np.ndarray:
     """The mean depth at which a random tree sets apart one of so many rows."""
-    return 0.0 if rows < 2 else 2 * (np.log(rows - 1) + 0.5772156649) - 2 * (rows - 1) / rows
+    many = np.maximum(rows, 2)
+    return np.where(rows < 2, 0.0, 2 * (np.log(many - 1) + 0.5772156649) - 2 * (many - 1) / many)
 
 
-def fit(described: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[IsolationForest | None, float]:
-    """A forest of documents labelled good, and the score above which a text is rejected.
+def fit(described: DataFrame, labels: DataFrame) -> tuple[IsolationForest | None, float]:
+    """A forest of all documents labelled good, and the score above which a text is rejected.
 
-    ``described`` has doc_id and statistics. About ``sample`` labelled documents
-    that pass the base rules are used at most. The threshold makes the fewest
-    mistakes on them, good ones counted ``GOOD_WEIGHT`` times. Without good rows
-    there is no forest.
+    ``described`` has doc_id and statistics. All labelled documents that pass the base
+    rules are used. The threshold makes the fewest mistakes on them, good ones counted
+    ``GOOD_WEIGHT`` times. Without good rows there is no forest.
     """
-    chosen = bounded_sample(labels.where("quality is not null").select("doc_id", "quality"), "doc_id", sample)
     passed = described.where(~base_failed(F.col("statistics.n_words"), F.col("statistics.n_repeat_words")))
-    rows = (passed.join(chosen, "doc_id")
-            .select("doc_id", "quality", *[f"statistics.{s}" for s in SHARES]).toPandas())
-    rows = rows.sort_values(["doc_id", "quality", *SHARES])  # rows arrive in any order, and trees depend on it
-    good = rows.loc[rows.quality == 1, SHARES].to_numpy()
-    if len(good) < 2:
+    rows = (passed.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+            .select((F.col("quality") == 1).alias("good"), *[f"statistics.{s}" for s in SHARES])
+            .repartition(described.sparkSession.sparkContext.defaultParallelism).checkpoint())
+    good = rows.where("good")
+    spread = rows.agg(F.count_if("good"), *[F.stddev(s) for s in SHARES]).first()
+    if spread[0] < 2:
         return None, 1.0
-    forest = IsolationForest(good, REACH * rows[SHARES].std().to_numpy())
-    scores = forest.score(rows[SHARES].to_numpy())
-    order = np.argsort(scores)
-    is_good = (rows.quality == 1).to_numpy()[order]
-    # Mistakes if all up to a row are kept: the bad ones so far and the good ones after it.
-    mistakes = np.cumsum(~is_good) + GOOD_WEIGHT * (is_good.sum() - np.cumsum(is_good))
-    return forest, float(scores[order][np.argmin(mistakes)])
+    # The last digits of a deviation depend on the order of rows.
+    forest = IsolationForest(REACH * np.array([float(f"{s:.6g}") for s in spread[1:]]))
+    for level in range(forest.depth + 1):
+        def ranges(batches: Iterator[pd.DataFrame], level: int = level) -> Iterator[pd.DataFrame]:
+            yield forest.ranges((batch[SHARES].to_numpy() for batch in batches), level)
+
+        # At most one row for every node of the level, whatever the number of documents.
+        forest.grow(good.mapInPandas(ranges, "node long, n long, low double, high double").groupBy("node")
+                    .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).toPandas(), level)
+    steps = (rows.groupBy(F.ceil(anomaly(forest, F.struct(*SHARES)) * STEPS).alias("step"))
+             .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("step"))
+    # Mistakes if all up to a step are kept: the bad ones so far and the good ones after it.
+    mistakes = steps["bad"].cumsum() + GOOD_WEIGHT * (steps["good"].sum() - steps["good"].cumsum())
+    return forest, float(steps["step"].to_numpy()[np.argmin(mistakes)]) / STEPS
+
+
+def anomaly(forest: IsolationForest | None, statistics: Column | str) -> Column:
+    """The score of a struct of statistics; 0 without a forest."""
+    @F.pandas_udf("double")
+    def score(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(np.zeros(len(rows)) if forest is None else forest.score(rows[SHARES].to_numpy()))
+
+    return score(statistics)
 
 
 def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -181,14 +217,8 @@ def judge(described: DataFrame, labels: DataFrame) -> DataFrame:
     described = write_and_read(spark, described, work_dir(spark, "statistics"))
     forest, limit = fit(described, labels)
 
-    @F.pandas_udf("double")
-    def anomaly(statistics: pd.DataFrame) -> pd.Series:
-        if forest is None:
-            return pd.Series(np.zeros(len(statistics)))
-        return pd.Series(forest.score(statistics[SHARES].to_numpy()))
-
     return (described
-            .withColumns({c: F.col(f"statistics.{c}").cast("long") for c in COUNTS} | {"anomaly": anomaly("statistics")})
+            .withColumns({c: F.col(f"statistics.{c}").cast("long") for c in COUNTS} | {"anomaly": anomaly(forest, "statistics")})
             .drop("statistics")
             .withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit)))

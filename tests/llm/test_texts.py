@@ -102,6 +102,18 @@ def test_quality_rules_reject_what_is_unlike_good_texts(rows):
     assert all(judged[i]["base_failed"] and not judged[i]["kept"] for i in (1000, 1001, 1002))
 
 
+def test_quality_forest_learns_from_every_labelled_text(rows):
+    # Made-up statistics: all good texts are alike but for the last one, which lies far out.
+    n = 30_000
+    shares = [f"cast(if(id = {n - 1}, 9, id % 7 / 7) as double) as {s}" for s in quality_rules.SHARES]
+    spark = rows([(0,)], "id long").sparkSession
+    described = spark.range(n).selectExpr(
+        "id as doc_id", f"struct(100D as n_words, 0D as n_repeat_words, {', '.join(shares)}) as statistics")
+    forest, _ = quality_rules.fit(described, spark.range(n).selectExpr("id as doc_id", "1 as quality"))
+    assert forest.usual == quality_rules._expected_path(np.array([n]))[0]
+    assert forest.split[:, 1].max() > 5  # first splits cover the range up to the last text
+
+
 def test_quality_scores_rank_held_out_texts(rows):
     data = list(labelled_texts(600))
     described = quality_rules.with_statistics(rows([(i, t) for i, t, _ in data] + [(5000, None)],
