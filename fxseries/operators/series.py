@@ -49,19 +49,27 @@ def timestamp_ntz(value: dt.datetime | str | Column | None) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def daily_change(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS, scale: int = 2) -> DataFrame:
+def _part_in(changed: str | None, prev: str) -> Column:
+    # Whether a row or the one before it is flagged; every row without a flag column.
+    return F.lit(True) if changed is None else F.col(changed) | F.col(f"{prev}.{changed}")
+
+
+def daily_change(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS, scale: int = 2,
+                 changed: str | None = None) -> DataFrame:
     """Day-over-day change wherever the previous calendar day exists.
 
     ``prc_change = (rate - prev_rate) / prev_rate * 100``, rounded; positive
     when the rate rose, NULL when either rate is NULL or the previous is 0. A
     gap is not bridged: a day whose predecessor is missing gives no row. One
-    window pass with ``lag`` replaces a self-join of the series.
+    window pass with ``lag`` replaces a self-join of the series. With ``changed``,
+    the name of a boolean column, only changes that a flagged rate has a part in are returned.
     """
     w = Window.partitionBy(*keys).orderBy("date_val")
-    prev = F.lag(F.struct("date_val", "rate")).over(w)
+    flag = [changed] if changed else []
+    prev = F.lag(F.struct("date_val", "rate", *flag)).over(w)
     return (rates
-            .select(*keys, "date_val", "rate", prev.alias("_prev"))
-            .where(F.date_diff("date_val", F.col("_prev.date_val")) == 1)
+            .select(*keys, "date_val", "rate", *flag, prev.alias("_prev"))
+            .where((F.date_diff("date_val", F.col("_prev.date_val")) == 1) & _part_in(changed, "_prev"))
             .select(*keys,
                     F.col("_prev.date_val").alias("prev_date"),
                     "date_val",
@@ -84,9 +92,11 @@ def week_last_value(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
             .withColumn("last_weekly_value", F.max_by("rate", "date_val").over(w)))
 
 
-def weekly_values(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def weekly_values(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS, changed: str | None = None) -> DataFrame:
     """Per series and Monday-start week: last, highest and mean rate, day count, latest update.
 
+    With ``changed``, the name of a boolean column, a week is flagged when any of its rates is.
+
     ``max_by`` folds the week's last value into the aggregate, so no window
     pass is needed; the aggregate is computed partially before its shuffle.
     """
@@ -97,12 +107,13 @@ def weekly_values(rates: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
                  F.max("rate").alias("max_val"),
                  stable_mean(F.col("rate")).alias("avg_val"),
                  F.count(F.lit(1)).alias("n_days"),
-                 F.max("updated_at").alias("max_updated_at")))
+                 F.max("updated_at").alias("max_updated_at"),
+                 *([F.max(changed).alias(changed)] if changed else [])))
 
 
 def compare_weeks(weekly: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                   run_ts: dt.datetime | str | Column | None = None,
-                  measures: Sequence[str] = MEASURES) -> DataFrame:
+                  measures: Sequence[str] = MEASURES, changed: str | None = None) -> DataFrame:
     """Week-over-week comparison of weekly values (``first_week_day``, ``<m>_val``, ``max_updated_at``).
 
     One row per week whose previous week (7 days earlier) exists; gaps are not
@@ -110,14 +121,16 @@ def compare_weeks(weekly: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     ``(prev - curr) / prev * 100``. The sign convention is the opposite of the
     daily change: a positive difference means the rate fell, and the slope is
     INCREASE when the last value's difference is positive. Values are not
-    rounded.
+    rounded. With ``changed``, the name of a boolean column, only comparisons that a
+    flagged week has a part in are returned.
     """
     w = Window.partitionBy(*keys).orderBy("first_week_day")
     value_cols = [f"{m}_val" for m in measures]
-    prev = F.lag(F.struct("first_week_day", *value_cols)).over(w)
+    flag = [changed] if changed else []
+    prev = F.lag(F.struct("first_week_day", *value_cols, *flag)).over(w)
     base = (weekly
-            .select(*keys, "first_week_day", *value_cols, "max_updated_at", prev.alias("_p"))
-            .where(F.date_diff("first_week_day", F.col("_p.first_week_day")) == 7))
+            .select(*keys, "first_week_day", *value_cols, "max_updated_at", *flag, prev.alias("_p"))
+            .where((F.date_diff("first_week_day", F.col("_p.first_week_day")) == 7) & _part_in(changed, "_p")))
     out = [*keys,
            F.concat(iso_date_label(F.col("_p.first_week_day")), F.lit("/"),
                     iso_date_label(F.col("first_week_day"))).alias("week_comparison_text"),

@@ -6,7 +6,8 @@ Streaming source, and ``foreachBatch`` applies each micro-batch:
 1. The batch's rows are appended to the log of rates. The current rate of a key
    is the one of its latest update, in whatever order and split rows arrive.
 2. The changed days and the days after them, or the changed weeks and the weeks
-   after them, are computed anew and appended under the batch's number.
+   after them, are computed anew and appended under the batch's number. Rows of the log
+   carry the number of their batch, so the log is shuffled once, by series, and joined with nothing.
 
 Readers take the newest row of each key. A rate is never withdrawn, so no row has
 to be deleted. A batch replayed after a failure appends the same rows again, which
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxseries.operators.current import RATE_KEYS, SERIES_KEYS, current_rates
-from fxseries.operators.incremental import WEEK_KEY, affected_weeks, recompute_weeks
-from fxseries.operators.series import daily_change
+from fxseries.operators.incremental import WEEK_KEY
+from fxseries.operators.series import compare_weeks, daily_change, weekly_values
 from fxseries.sources.history import History
 from fxseries.sources.tables import list_names
 
 QUOTE_SCHEMA = "feed string, pair string, date_val date, rate double, updated_at timestamp_ntz"
-MONTH, BATCH = "month", "batch"
+MONTH, BATCH, CHANGED = "month", "batch", "changed"
 #: Batches after which the newest rows are stored together.
 FOLD_EVERY = 50
 # Days around a changed one whose rates its week and the next one are compared with.
@@ -59,37 +60,24 @@ class MaintainedTables:
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: MaintainedTables,
                 keep: Sequence[str] = ("daily",), run_ts: dt.datetime | str | None = None) -> None:
     """Apply one batch of quote rows to the maintained tables."""
-    # A cache only saves reading the batch's files several times; they can be read again.
-    incoming = current_rates(batch.select(*RATE_KEYS, "rate", "updated_at")).persist()
-    try:
-        month = F.trunc("date_val", "month")
-        incoming.withColumn(MONTH, month).write.mode("append").partitionBy(MONTH).parquet(tables.rates)
-        near = F.explode(F.array(*[F.trunc(F.date_add("date_val", n), "month") for n in (-REACH, 0, REACH)]))
-        # As many as the calendar has months, whatever the size of the batch.
-        months = [r["m"] for r in incoming.select(near.alias("m")).distinct().collect()]
-        if not months:
-            return
-        rates = spark.read.schema(f"{QUOTE_SCHEMA}, {MONTH} date").parquet(tables.rates)
-        rates = rates.where(F.col(MONTH).isin(months)).drop(MONTH)
-        if "daily" in keep:
-            _append(_changed_days(rates, incoming), tables.daily, batch_id, RATE_KEYS)
-        if "weekly" in keep:
-            weeks = affected_weeks(incoming)
-            _append(recompute_weeks(rates, weeks, run_ts=run_ts, resolve_current=True), tables.weekly, batch_id,
-                    [*SERIES_KEYS, WEEK_KEY])
-    finally:
-        incoming.unpersist()
-
-
-def _changed_days(rates: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The day-over-day changes that the incoming rates have a part in."""
-    def days(*shifts: int) -> DataFrame:
-        return incoming.select(*SERIES_KEYS, F.explode(F.array(
-            *[F.date_add("date_val", n) for n in shifts])).alias("date_val")).distinct()
-
-    needed = rates.join(days(-1, 0, 1), list(RATE_KEYS), "left_semi")
-    changes = daily_change(current_rates(needed))
-    return changes.join(days(0, 1), list(RATE_KEYS), "left_semi").select(*changes.columns)
+    rows = batch.select(*RATE_KEYS, "rate", "updated_at")
+    (rows.withColumns({BATCH: F.lit(batch_id).cast("long"), MONTH: F.trunc("date_val", "month")})
+     .write.mode("append").partitionBy(MONTH).parquet(tables.rates))
+    near = F.explode(F.array(*[F.trunc(F.date_add("date_val", n), "month") for n in (-REACH, 0, REACH)]))
+    # As many as the calendar has months, whatever the size of the batch.
+    months = [r["m"] for r in rows.select(near.alias("m")).distinct().collect()]
+    if not months:
+        return
+    log = spark.read.schema(f"{QUOTE_SCHEMA}, {BATCH} long, {MONTH} date").parquet(tables.rates)
+    series = (log.where(F.col(MONTH).isin(months))
+              .select(*RATE_KEYS, "rate", "updated_at", F.col(BATCH).eqNullSafe(batch_id).alias(CHANGED))
+              .repartition(*SERIES_KEYS))
+    rates = current_rates(series, changed=CHANGED)
+    if "daily" in keep:
+        _append(daily_change(rates, changed=CHANGED), tables.daily, batch_id, RATE_KEYS)
+    if "weekly" in keep:
+        weeks = compare_weeks(weekly_values(rates, changed=CHANGED), run_ts=run_ts, changed=CHANGED)
+        _append(weeks, tables.weekly, batch_id, [*SERIES_KEYS, WEEK_KEY])
 
 
 def _append(rows: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:

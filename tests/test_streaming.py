@@ -95,6 +95,17 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert rows_of(read_daily(spark, tables)) == rows_of(daily_change(current_rates(batch)))
 
 
+def test_a_batch_joins_its_rows_with_nothing(spark, scratch, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("the log of rates must be shuffled once, not joined")
+
+    monkeypatch.setattr(type(spark.range(0)), "join", refuse)
+    tables = MaintainedTables(f"{scratch}/tables")
+    rows = [("fx", "USDEUR", dt.date(2025, 1, 5) + dt.timedelta(days=n), 1.0 + n, dt.datetime(2025, 1, 20)) for n in range(9)]
+    apply_batch(spark, spark.createDataFrame(rows, SCHEMA), 0, tables, ("weekly",))
+    assert read_weekly(spark, tables).count() == 2
+
+
 def test_one_corrected_rate_leaves_every_other_row(spark, scratch):
     rows = [("fx", "USDMXN", dt.date(2025, 1, day), float(day), dt.datetime(2025, 2, 1)) for day in range(1, 25)]
     correction = ("fx", "USDMXN", dt.date(2025, 1, 10), 99.0, dt.datetime(2025, 2, 2))
