@@ -102,8 +102,8 @@ def test_a_batch_joins_its_rows_with_nothing(spark, scratch, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "join", refuse)
     tables = MaintainedTables(f"{scratch}/tables")
     rows = [("fx", "USDEUR", dt.date(2025, 1, 5) + dt.timedelta(days=n), 1.0 + n, dt.datetime(2025, 1, 20)) for n in range(9)]
-    apply_batch(spark, spark.createDataFrame(rows, SCHEMA), 0, tables, ("weekly",))
-    assert read_weekly(spark, tables).count() == 2
+    apply_batch(spark, spark.createDataFrame(rows, SCHEMA), 0, tables, ("daily", "weekly"))
+    assert read_daily(spark, tables).count() == 8 and read_weekly(spark, tables).count() == 2
 
 
 def test_one_corrected_rate_leaves_every_other_row(spark, scratch):
