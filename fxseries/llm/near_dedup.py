@@ -211,15 +211,15 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
         for batch in batches:
             yield pa.array([signature(t) for t in batch.to_pylist()], pa.binary())
 
+    # Each text is compared with the first one of each of its buckets, which links most groups. It is
+    # stored beside their ids, so that it is shuffled once to be stored and once to meet them.
     by_seed = F.slice("sketches", 1, SKETCHES).alias("sketches")
-    kept = firsts.select(F.col("first").alias("id"), by_seed).join(members.select("id").distinct(), "id", "left_semi")
-    wanted = texts.join(kept, "id")
+    firsts_of = members.groupBy("id").agg(F.collect_set(F.when(F.col("pivot") != F.col("id"), F.col("pivot"))).alias("pivots"),
+                                          F.bool_or(F.col("pivot") == F.col("id")).alias("is_pivot"))
+    wanted = texts.join(firsts.select(F.col("first").alias("id"), by_seed).join(firsts_of, "id"), "id")
     candidates = write_and_read(spark, wanted.withColumn("signature", signed("text")), work_dir(spark, "candidates"))
-
-    # Each text is compared with the first one of each of its buckets, which links most groups.
-    to_pivot = members.where("pivot <> id").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    checked = verified(to_pivot, candidates).checkpoint()
-    links = checked.where("linked")
+    links = verified(candidates).where("linked").select("a", "b").checkpoint()
+    candidates = candidates.drop("pivots", "is_pivot")
     nearest = links.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("with"))
     groups = (links.join(nearest, "a", "left").groupBy(F.col("b").alias("id"))
               .agg(F.min(F.coalesce("with", "a")).alias("with")))
@@ -237,16 +237,16 @@ def near_duplicate_groups(df: DataFrame, row_id: str = "doc_id", text: str = "te
             .select(F.col("id").alias(row_id), F.coalesce("class_id", "id").alias("class_id")))
 
 
-def verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add ``linked`` to pairs of ids (a and b) by aligning their texts."""
+def verified(candidates: DataFrame) -> DataFrame:
+    """Pairs of a text's id (b) and one of its ``pivots`` (a), with ``linked`` found by aligning both texts."""
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([similarity(_shingles(x), _shingles(y)) >= SIMILARITY
                          for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)])
 
-    return (pairs.join(candidates.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(candidates.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", linked("text_a", "text_b").alias("linked")))
+    pairs = candidates.select(F.explode("pivots").alias("a"), F.col("id").alias("b"), F.col("text").alias("text_b"))
+    pivots = candidates.where("is_pivot").select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    return pairs.join(pivots, "a").select("a", "b", linked("text_a", "text_b").alias("linked"))
 
 
 def joining_links(rows: pd.DataFrame, others: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
@@ -312,7 +312,9 @@ def deduplicate(df: DataFrame, row_id: str = "doc_id", text: str = "text") -> Da
     first = F.min_by(F.struct("__row", "id", "digest"), F.struct(F.col("id").isNull(), "id", "__row"))
     kept = (keys.join(groups, "__row").groupBy("class_id").agg(first.alias("first")).select("first.*")
             .groupBy("id", "digest").agg(F.min("__row").alias("__row")))
-    return numbered.join(kept.select("__row"), "__row", "left_semi").select(*df.columns)
+    # Stored numbers have a known size: while they are few, Spark broadcasts them and no text is shuffled.
+    dropped = write_and_read(spark, numbered.select("__row").join(kept, "__row", "left_anti"), work_dir(spark, "dropped"))
+    return numbered.join(dropped, "__row", "left_anti").select(*df.columns)
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -215,6 +215,15 @@ def test_near_duplicate_groups(rows):
     assert near_dedup.deduplicate(df).count() == 8
 
 
+def test_texts_are_not_shuffled_to_drop_few_duplicates(rows):
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))]
+    found = near_dedup.deduplicate(rows(list(enumerate(texts)), "doc_id long, text string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted(r["doc_id"] for r in found.collect()) == [0, 2]
+
+
 def groups_by_all_comparisons(texts):
     """The smallest number that links lead to, from aligning every two texts."""
     expected, sequences = list(range(len(texts))), [near_dedup.shingles(t) for t in texts]
