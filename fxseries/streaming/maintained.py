@@ -61,8 +61,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: Ma
                 keep: Sequence[str] = ("daily",), run_ts: dt.datetime | str | None = None) -> None:
     """Apply one batch of quote rows to the maintained tables."""
     rows = batch.select(*RATE_KEYS, "rate", "updated_at")
+    # Arriving files are few and large. Gathered by month, their rows are written by many tasks into few files.
     (rows.withColumns({BATCH: F.lit(batch_id).cast("long"), MONTH: F.trunc("date_val", "month")})
-     .write.mode("append").partitionBy(MONTH).parquet(tables.rates))
+     .hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(tables.rates))
     near = F.explode(F.array(*[F.trunc(F.date_add("date_val", n), "month") for n in (-REACH, 0, REACH)]))
     # As many as the calendar has months, whatever the size of the batch.
     months = [r["m"] for r in rows.select(near.alias("m")).distinct().collect()]
@@ -100,8 +101,10 @@ def _newest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     last, folders = _folded(spark, path)
     folders += [f"{path}/{name}" for name in list_names(spark, path) if name.isdigit() and int(name) > last]
     rows = spark.read.parquet(*folders)
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), BATCH).alias("row"))
-    return newest.select("row.*")
+    values = [c for c in rows.columns if c not in keys]
+    # Few keys have several rows in one task, so combining them before the shuffle would only add a sort.
+    newest = rows.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("row"))
+    return newest.select(*keys, "row.*").select(*rows.columns)
 
 
 def _newest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

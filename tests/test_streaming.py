@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from fxseries.operators.current import current_rates
 from fxseries.operators.series import daily_change, weekly_comparison
 from fxseries.streaming import maintained
@@ -106,6 +108,26 @@ def test_a_batch_joins_its_rows_with_nothing(spark, scratch, monkeypatch):
     assert read_daily(spark, tables).count() == 8 and read_weekly(spark, tables).count() == 2
 
 
+def test_a_large_file_is_written_to_the_log_by_several_tasks(spark, scratch):
+    days = spark.range(300).select(F.lit("ecb").alias("feed"), F.lit("USDMXN").alias("pair"),
+                                   F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("date_val"),
+                                   F.col("id").cast("double").alias("rate"),
+                                   F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("updated_at"))
+    tables = MaintainedTables(f"{scratch}/tables")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        apply_batch(spark, days.coalesce(1), 0, tables)
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    files = spark.read.parquet(tables.rates).select(F.input_file_name().alias("file"), "month").distinct().collect()
+    assert len(files) == 10
+    assert len({os.path.basename(r["file"]).split("-")[1] for r in files}) > 1
+
+
 def test_one_corrected_rate_leaves_every_other_row(spark, scratch):
     rows = [("fx", "USDMXN", dt.date(2025, 1, day), float(day), dt.datetime(2025, 2, 1)) for day in range(1, 25)]
     correction = ("fx", "USDMXN", dt.date(2025, 1, 10), 99.0, dt.datetime(2025, 2, 2))
