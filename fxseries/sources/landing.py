@@ -32,9 +32,11 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
     """Write each row's text to ``root/<path>``, replacing any earlier file; returns the count.
 
     Rows are spread by path, so a path is written by exactly one task even if
-    it appears twice.
+    it appears twice. The number of tasks is set, because the time goes with the files and
+    adaptive execution would gather many small texts in one task.
     """
     root = arrow_uri(root.rstrip("/"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Runs on the executors; imports only what every worker has.
@@ -43,12 +45,14 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
         from pyarrow import fs
 
         filesystem, base = fs.FileSystem.from_uri(root)
-        written = 0
+        written, made = 0, set()
         for pdf in batches:
             for path, content in zip(pdf[path_col], pdf[content_col]):
                 target = f"{base}/{path}"
                 folder, name = target.rsplit("/", 1)
-                filesystem.create_dir(folder, recursive=True)
+                if folder not in made:
+                    filesystem.create_dir(folder, recursive=True)
+                    made.add(folder)
                 staging = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(staging) as out:
                     out.write(("" if content is None else content).encode("utf-8"))
@@ -57,7 +61,7 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
         yield pd.DataFrame({"written": [written]})
 
     rows = (df.select(path_col, content_col)
-            .repartition(F.col(path_col))
+            .repartition(tasks, F.col(path_col))
             .mapInPandas(write, "written long")
             .agg(F.sum("written").alias("n"))
             .collect())

@@ -15,6 +15,7 @@ from fxseries.operators.requests import (
     request_dates,
 )
 from fxseries.plans.extraction import NewFolders, extraction_run, rerun_calls
+from fxseries.sources.landing import write_files
 from fxseries.sources.service import CallableService, RecordedService
 from support import d, rows_of
 
@@ -187,3 +188,22 @@ def test_fetch_with_retries_stops_at_first_usable_reply(spark):
         ("fx", d("2025-01-05"), 0, "Failed", None),
     ]
     assert waits == [0.25, 0.5]
+
+
+def test_small_files_are_written_by_many_tasks(spark, scratch):
+    files = spark.range(0, 40, 1, 1).select(F.format_string("errors/fx/%d.err", "id").alias("path"), F.lit("busy").alias("body"))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("small files", "write small files")
+    try:
+        assert write_files(files, scratch) == 40
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {s for job in tracker.getJobIdsForGroup("small files") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [found.numTasks for found in map(tracker.getStageInfo, stages) if found]
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(os.listdir(f"{scratch}/errors/fx")) == 40
+
+
+def test_each_date_list_is_parsed_once(requests):
+    plan = invalid_requests(requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("parsejson(") == 2  # one parse, and one that finds text after the value
