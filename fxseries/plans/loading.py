@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxseries.operators.payloads import missing_rates, payload_dates, payload_rates, raw_quarantine
+from fxseries.operators.payloads import missing_rates, payload_dates, payload_rates, rates_of_dates, raw_quarantine
 from fxseries.session import shared_dir
 from fxseries.sources.tables import append_missing, read_stored
 from fxseries.streaming.raw_load import load_landing, read_loaded
@@ -50,14 +50,16 @@ def load_and_type(spark: SparkSession, base_dir: str, rates: DataFrame, tables:
     held = rates.select(*RATE_COLUMNS).unionByName(read_stored(spark, tables.inserted, RATE_SCHEMA))
     if loads.isEmpty():
         return held
-    new_files = raw.join(loads, "load_run", "left_semi")
+    # A load has one id for all its files, so a shuffle by it would gather their texts in one task.
+    new_files = raw.join(F.broadcast(loads), "load_run", "left_semi")
     append_missing(spark, raw_quarantine(new_files), tables.quarantine, QUARANTINE_SCHEMA,
                    ["filename", "last_modified"])
-    touched = payload_dates(new_files)
+    touched = payload_dates(new_files).checkpoint()
     # Those dates are retyped over every loaded file of theirs, so an older file never beats a
     # newer one; the files are found by the stored date text, without parsing the others.
     same_dates = raw.join(touched.select("feed", F.date_format("date_val", "yyyy-MM-dd").alias("payload_date")),
                           ["feed", "payload_date"], "left_semi")
-    missing_rates(payload_rates(same_dates), held).select(*RATE_COLUMNS).write.mode("append").parquet(tables.inserted)
+    missing = missing_rates(payload_rates(same_dates), rates_of_dates(held, touched))
+    missing.select(*RATE_COLUMNS).write.mode("append").parquet(tables.inserted)
     loads.write.mode("append").parquet(tables.typed)
     return rates.select(*RATE_COLUMNS).unionByName(read_stored(spark, tables.inserted, RATE_SCHEMA))

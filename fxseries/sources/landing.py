@@ -79,6 +79,7 @@ def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     statuses = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
     feeds = [(s.getPath().getName(),) for s in statuses if s.isDirectory()]
     root = arrow_uri(root)
+    tasks = min(len(feeds), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -92,7 +93,7 @@ def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
                     yield pd.DataFrame({"filename": [f"{folder}/{feed}/{f.base_name}" for f in part], "feed": feed,
                                         "modified_ms": [f.mtime_ns // 1_000_000 for f in part]})
 
-    return (spark.createDataFrame(feeds, "feed string").repartition(max(1, len(feeds)))
+    return (spark.createDataFrame(feeds, "feed string").repartition(max(1, tasks))
             .mapInPandas(listed, "filename string, feed string, modified_ms long")
             .select("filename", "feed", F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("last_modified")))
 

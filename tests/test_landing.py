@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fxseries.operators.payloads import payload_rates, raw_quarantine, upsert_rates
+from fxseries.operators.payloads import missing_rates, payload_rates, raw_quarantine, upsert_rates
 from fxseries.plans import loading
 from fxseries.plans.loading import LoadTables, load_and_type
 from fxseries.streaming.raw_load import load_landing, read_loaded
@@ -136,6 +136,26 @@ def test_load_and_type_inserts_only_missing_rates_once(spark, scratch):
     assert load_and_type(spark, base, held, tables).count() == 169
 
 
+def test_texts_of_new_files_are_not_gathered_by_their_load(spark, scratch, monkeypatch):
+    put(f"{scratch}/in", "landing/fx/2025-01-01.json", PAYLOAD, dt.datetime(2025, 1, 2))
+    plans = []
+    monkeypatch.setattr(loading, "raw_quarantine", lambda files: plans.append(plan_after_run(files)) or raw_quarantine(files))
+    tables = LoadTables(f"{scratch}/raw", f"{scratch}/cp", f"{scratch}/q", f"{scratch}/ins", f"{scratch}/typed")
+    assert load_and_type(spark, f"{scratch}/in", spark.createDataFrame([], loading.RATE_SCHEMA), tables).count() == 169
+    assert "hashpartitioning(load_run" not in plans[0]
+
+
+def test_loaded_rates_meet_only_held_rates_of_their_dates(spark, scratch, monkeypatch):
+    put(f"{scratch}/in", "landing/fx/2025-01-01.json", PAYLOAD, dt.datetime(2025, 1, 2))
+    held = spark.createDataFrame([(feed, "USDMXN", d(day), 20.0, dt.datetime(2025, 1, 1)) for feed, day in (
+        ("fx", "2025-01-01"), ("fx", "2024-12-31"), ("other", "2025-01-01"))], loading.RATE_SCHEMA)
+    met = []
+    monkeypatch.setattr(loading, "missing_rates", lambda new, old: met.append(old.count()) or missing_rates(new, old))
+    tables = LoadTables(f"{scratch}/raw", f"{scratch}/cp", f"{scratch}/q", f"{scratch}/ins", f"{scratch}/typed")
+    assert load_and_type(spark, f"{scratch}/in", held, tables).count() == 171
+    assert met == [1]
+
+
 def test_load_and_type_takes_up_what_a_stopped_run_loaded(spark, scratch, monkeypatch):
     base = f"{scratch}/in"
     put(base, "landing/fx/2025-01-01.json", PAYLOAD, dt.datetime(2025, 1, 2))
