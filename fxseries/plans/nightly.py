@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxseries.operators.payloads import missing_rates, payload_files, payload_rates, raw_quarantine
+from fxseries.operators.payloads import missing_rates, payload_files, payload_rates, rates_of_dates, raw_quarantine
 from fxseries.operators.series import timestamp_ntz
 from fxseries.plans.extraction import RunOutputs, extraction_run
 from fxseries.plans.loading import RATE_COLUMNS, RATE_SCHEMA
@@ -92,7 +92,8 @@ def _load(history: History, night: str) -> None:
         incoming = payload_rates(raw, absent=False).checkpoint()
         # No more values than the calendar has months.
         months = {row[0] for row in incoming.select(month_of("date_val")).distinct().collect()}
-        held = current_rate_table(history, months, before=night)
+        held = rates_of_dates(current_rate_table(history, months, before=night),
+                              incoming.select("feed", "date_val").distinct())
         history.once(RATES, night, lambda: by_month(missing_rates(incoming, held).select(*RATE_COLUMNS), "date_val"), by_month=True)
     added = history.read(RATES, night, RATE_SCHEMA)
     until = (run_ts + dt.timedelta(seconds=1)).strftime(_NIGHT)

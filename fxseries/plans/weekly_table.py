@@ -34,7 +34,8 @@ class WeeklyTable:
 
     def build(self, run: str, quotes: DataFrame, run_ts: dt.datetime) -> None:
         """Store the comparison of all quotes as the table's first state."""
-        rows = weekly_comparison(current_rates(quotes, [*self.keys, "date_val"]), self.keys, run_ts)
+        # Dealt by series once, the quotes need no other shuffle for their current values, weeks and comparison.
+        rows = weekly_comparison(current_rates(quotes.repartition(*self.keys), [*self.keys, "date_val"]), self.keys, run_ts)
         self.history.once(WEEKLY, run, lambda: by_month(rows, WEEK_KEY), by_month=True)
 
     def read(self, months: Iterable[str] | None = None, before: str | None = None) -> DataFrame:

@@ -162,3 +162,11 @@ def test_incomplete_folders_do_not_count(spark, scratch, tmp_path):
     history.once("t", "a", lambda: spark.range(3))
     history.once("t", "a", lambda: spark.range(9))
     assert history.latest("t").count() == 3 and list(history.finished("t").values()) == [f"{scratch}/t/a.001"]
+
+
+def test_first_weekly_table_shuffles_quotes_once_by_series(spark, scratch, tables, monkeypatch):
+    history, plans = History(spark, scratch), []
+    monkeypatch.setattr(history, "once", lambda table, run, make, by_month: plans.append(
+        make()._jdf.queryExecution().executedPlan().toString()))
+    WeeklyTable(history).build("a", tables[2], NIGHT1)
+    assert plans[0].count("Exchange hashpartitioning(feed") == 1
